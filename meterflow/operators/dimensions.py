@@ -1,0 +1,24 @@
+"""Small dimension tables: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows; otherwise leave it
+    to a shuffle join. The count is taken on the table itself, which is a
+    configuration table a few rows long, so the check is cheap."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a configuration-sized table, refusing one that has grown past
+    ``max_rows`` instead of pulling it through the driver."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
+    return rows
