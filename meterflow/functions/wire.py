@@ -9,7 +9,7 @@ codegen, with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The tuple shape the producer writes: ('NAME', 'TIME', NUMBER). Group 1 is a
@@ -19,7 +19,7 @@ MESSAGE_PATTERN = r"\('(\w+)', '([\d \-:]+)', ([\d.\-]+)\)"
 
 # A valid time is a real calendar minute with two-digit fields, read as UTC.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
-TIME_FORMAT = "yyyy-MM-dd HH:mm"
+TIME_FORMAT = "yyyy-MM-dd HH:mm"  # used to print times
 
 # A valid number: optional leading minus, digits with at most one point.
 NUMBER_TEXT_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)$"
@@ -31,35 +31,57 @@ TOPIC_PREFIX = "sensors."
 DEFAULT_SITE = "default"
 
 
-def parse_text(text: Column) -> dict[str, Column]:
-    """Grammar fields of a message text column.
+def with_parsed(df: DataFrame, text: str) -> DataFrame:
+    """Add the grammar fields of text column ``text``: ``name``, ``ts``,
+    ``value`` and ``problem`` (null when it decodes, else ``no_match``,
+    ``bad_time`` or ``bad_number``).
 
-    Returns ``name``, ``ts``, ``value`` and ``problem`` (null when the text
-    decodes, else one of ``no_match``, ``bad_time``, ``bad_number``).
+    The work is layered in separate projections so each expensive step runs
+    once per row: the long text is scanned once for the first match, and the
+    fields are cut from that short match. Select the kept rows with
+    :func:`rows_where`, not a filter: a filter would be pushed below the
+    projections and repeat the scans inside its condition.
     """
-    name = F.regexp_extract(text, MESSAGE_PATTERN, 1)
-    time_text = F.regexp_extract(text, MESSAGE_PATTERN, 2)
-    number_text = F.regexp_extract(text, MESSAGE_PATTERN, 3)
-    ts = F.when(
-        time_text.rlike(TIME_TEXT_PATTERN),
-        F.try_to_timestamp(F.concat(time_text, F.lit(" +00:00")), F.lit(TIME_FORMAT + " XXX")),
-    )
-    number_ok = number_text.rlike(NUMBER_TEXT_PATTERN)
-    value = F.when(number_ok, number_text.try_cast("double"))
-    problem = (
-        F.when(text.isNull() | (name == ""), F.lit("no_match"))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(value.isNull(), F.lit("bad_number"))
-    )
-    return {"name": name, "ts": ts, "value": value, "problem": problem}
+    a = df.select("*", F.regexp_substr(F.col(text), F.lit(MESSAGE_PATTERN)).alias("_match"))
+    # The match is ('NAME', 'TIME', NUMBER) and neither NAME nor TIME holds a
+    # quote, so the fields are cut at the separators without another regex.
+    rest = F.substring_index(F.col("_match"), "', '", -1)
+    number = F.substring_index(rest, "', ", -1)
+    b = a.select("*", F.substring_index(F.substring(F.col("_match"), 3, 1 << 30), "', '", 1).alias("_g1"),
+                 F.substring_index(rest, "', ", 1).alias("_g2"),
+                 F.substring(number, 1, F.length(number) - 1).alias("_g3"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(F.col("_g2"), start, length).try_cast("int")
+
+    ts = F.when(F.col("_g2").rlike(TIME_TEXT_PATTERN), F.try_make_timestamp(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0), F.lit("UTC")))
+    value = F.when(F.col("_g3").rlike(NUMBER_TEXT_PATTERN), F.col("_g3").try_cast("double"))
+    c = b.select("*", ts.alias("_ts"), value.alias("_value"))
+    problem = (F.when(F.col("_match").isNull(), F.lit("no_match"))
+               .when(F.col("_ts").isNull(), F.lit("bad_time"))
+               .when(F.col("_value").isNull(), F.lit("bad_number")))
+    return c.select(*df.columns, F.col("_g1").alias("name"), F.col("_ts").alias("ts"),
+                    F.col("_value").alias("value"), problem.alias("problem"))
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``.
+
+    Emitted through a generator over a zero- or one-element array, which the
+    optimizer cannot push below earlier projections, so expensive columns
+    are computed once and not again inside a pushed-down filter.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
-def message_reason(value: Column, fields: dict[str, Column]) -> Column:
+def message_reason(value: Column, utf8: Column, problem: Column) -> Column:
     """Why a broker record does not decode, or null when it does."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(value.cast("string")), F.lit("bad_utf8"))
-        .otherwise(fields["problem"])
+        .when(~utf8, F.lit("bad_utf8"))
+        .otherwise(problem)
     )
 
 

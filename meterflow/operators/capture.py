@@ -15,25 +15,21 @@ CAPTURE_SITE_PATTERN = r"captures/([^/]+)/"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    f = wire.parse_text(F.col("line"))
+    p = wire.with_parsed(lines, "line")
     blank = F.col("line").isNull() | F.col("line").rlike(r"^\s*$")
-    return lines.select(
-        "file", "line_no", "line",
-        F.regexp_extract("file", CAPTURE_SITE_PATTERN, 1).alias("site"),
-        f["name"].alias("name"), f["ts"].alias("ts"), f["value"].alias("value"),
-        F.when(blank, F.lit("blank")).otherwise(f["problem"]).alias("reason"))
+    return p.select("*", F.regexp_extract("file", CAPTURE_SITE_PATTERN, 1).alias("site"),
+                    F.when(blank, F.lit("blank")).otherwise(F.col("problem")).alias("reason"))
 
 
 def capture_decode(lines: DataFrame) -> DataFrame:
     """Lines that decode, as water readings in line order (seq = line_no)."""
-    return _parsed(lines).where(F.col("reason").isNull()).select(
-        "file", "site", F.lit("water").alias("topic"), "name", "ts", "value",
-        F.col("line_no").alias("seq"))
+    return wire.rows_where(_parsed(lines), F.col("reason").isNull(), [
+        "file", "site", F.lit("water").alias("topic"), "name", "ts", "value", F.col("line_no").alias("seq")])
 
 
 def capture_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not decode, with the reason (blank, no_match, bad_time, bad_number)."""
-    return _parsed(lines).where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    return wire.rows_where(_parsed(lines), F.col("reason").isNotNull(), ["file", "line_no", "line", "reason"])
 
 
 def capture_reject_counts(lines: DataFrame) -> DataFrame:

@@ -37,35 +37,63 @@ def only_topics(messages: DataFrame, kinds: Iterable[str] | None) -> DataFrame:
     return messages.where(F.col("topic").isin(topic_names(kinds)))
 
 
+def distinct_records(messages: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset). Copies of a record are equal
+    in every column, so they collapse with a hash aggregation on the whole
+    row (binary columns cannot sit in a hash aggregation's buffer, which is
+    what a first-value deduplication would need)."""
+    return messages.distinct()
+
+
 def topic_scan(messages: DataFrame) -> DataFrame:
     """Every distinct record of the seven sensor topics, key and value as sent."""
-    return only_topics(messages, TOPICS).dropDuplicates(MESSAGE_KEY).select(
-        "key", "value", "topic", "partition", "offset"
-    )
+    return distinct_records(only_topics(messages, TOPICS).select(
+        "key", "value", "topic", "partition", "offset"))
 
 
-def decode_all(messages: DataFrame) -> DataFrame:
+def decode_all(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Every record with its decoded fields and reject reason (null if good).
 
-    No deduplication: callers decide where the copies collapse.
+    No deduplication: callers decide where the copies collapse. Columns
+    ``site`` and ``kind`` already on the records (see :func:`keyed_records`)
+    are reused, which keeps a partitioning on them.
     """
-    text = F.col("value").cast("string")
-    fields = wire.parse_text(text)
-    reason = wire.message_reason(F.col("value"), fields)
-    good = reason.isNull()
-    return messages.select(
-        wire.site_of(F.col("key")).alias("site"),
-        wire.topic_kind(F.col("topic")).alias("topic"),
-        F.when(good, fields["name"]).alias("name"),
-        F.when(good, fields["ts"]).alias("ts"),
-        F.when(good, fields["value"]).alias("value"),
-        F.col("partition"),
-        F.col("offset").alias("seq"),
-        reason.alias("reason"),
-        F.col("key").cast("string").alias("key_text"),
-        F.col("topic").alias("raw_topic"),
-        F.col("value").alias("raw_value"),
-    )
+    cols = messages.columns
+    site = F.col("site") if "site" in cols else wire.site_of(F.col("key"))
+    kind = F.col("kind") if "kind" in cols else wire.topic_kind(F.col("topic"))
+    base = messages.select(
+        site.alias("site"), kind.alias("topic"), F.col("partition"), F.col("offset").alias("seq"),
+        F.col("key").cast("string").alias("key_text"), F.col("topic").alias("raw_topic"),
+        F.col("value").alias("raw_value"), *keep, F.col("value").cast("string").alias("_text"))
+    base = base.select("*", F.is_valid_utf8("_text").alias("_utf8"))
+    parsed = wire.with_parsed(base, "_text")
+    reason = wire.message_reason(F.col("raw_value"), F.col("_utf8"), F.col("problem"))
+    good = F.col("reason").isNull()
+    out = parsed.select("*", reason.alias("reason"))
+    return out.select(
+        "site", "topic", F.when(good, F.col("name")).alias("name"), F.when(good, F.col("ts")).alias("ts"),
+        F.when(good, F.col("value")).alias("value"), "partition", "seq", "reason", "key_text",
+        "raw_topic", "raw_value", *keep)
+
+
+def good_rows(decoded: DataFrame, columns=READING_COLUMNS) -> DataFrame:
+    """Decoded records that decode, projected to ``columns``."""
+    return wire.rows_where(decoded, F.col("reason").isNull(), list(columns))
+
+
+def bad_rows(decoded: DataFrame) -> DataFrame:
+    """Records that do not decode, in the reject table's shape."""
+    return wire.rows_where(decoded, F.col("reason").isNotNull(), [
+        F.col("raw_topic").alias("topic"), "partition", F.col("seq").alias("offset"), "key_text",
+        F.make_valid_utf8(F.col("raw_value").cast("string")).alias("raw"), "reason"])
+
+
+def keyed_records(messages: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
+    """Raw records with their ``site`` and topic ``kind``, both known before
+    decoding, so records can be partitioned by site and topic first and
+    decoded after the shuffle."""
+    return only_topics(messages, kinds).select(
+        "*", wire.site_of(F.col("key")).alias("site"), wire.topic_kind(F.col("topic")).alias("kind"))
 
 
 def decoded_readings(messages: DataFrame, kinds: Iterable[str] | None = None,
@@ -83,7 +111,7 @@ def decoded_readings(messages: DataFrame, kinds: Iterable[str] | None = None,
                     F.lit(": "), F.col("reason"))),
             ),
         )
-    return d.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return good_rows(d)
 
 
 def readings(messages: DataFrame, kinds: Iterable[str] | None = None,
@@ -91,29 +119,22 @@ def readings(messages: DataFrame, kinds: Iterable[str] | None = None,
     """One row per distinct decodable record: site, topic, name, ts, value,
     partition, seq (the offset).
 
-    In strict mode the job fails on the first record that does not decode;
-    otherwise such records are left to :func:`rejects`.
+    Copies are collapsed first, on the raw records, so decoding runs after
+    the shuffle, spread over its partitions. In strict mode the job fails on
+    the first record that does not decode; otherwise such records are left
+    to :func:`rejects`.
     """
-    return decoded_readings(messages, kinds, strict).dropDuplicates(READING_KEY)
+    return decoded_readings(distinct_records(only_topics(messages, kinds)), None, strict)
 
 
 def rejects(messages: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
     """One row per distinct record that does not decode, with the reason."""
-    d = decode_all(only_topics(messages, kinds)).where(F.col("reason").isNotNull())
-    d = d.dropDuplicates(["raw_topic", "partition", "seq"])
-    return d.select(
-        F.col("raw_topic").alias("topic"),
-        "partition",
-        F.col("seq").alias("offset"),
-        "key_text",
-        F.make_valid_utf8(F.col("raw_value").cast("string")).alias("raw"),
-        "reason",
-    )
+    return bad_rows(decode_all(distinct_records(only_topics(messages, kinds))))
 
 
 def rejects_by_reason(messages: DataFrame) -> DataFrame:
     """Rejected records per topic and reason, and their share of the topic."""
-    per_topic = messages.dropDuplicates(MESSAGE_KEY).groupBy("topic").agg(F.count("*").alias("records"))
+    per_topic = messages.select(*MESSAGE_KEY).distinct().groupBy("topic").agg(F.count("*").alias("records"))
     counts = rejects(messages).groupBy("topic", "reason").agg(F.count("*").alias("n"))
     return counts.join(per_topic, "topic").select(
         "topic", "reason", "n", (F.col("n") / F.col("records")).alias("share")

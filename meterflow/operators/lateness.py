@@ -42,18 +42,25 @@ class Scanned:
     horizons: DataFrame
 
 
+def block_of(seq: Column, block_size: int = BLOCK_SIZE) -> Column:
+    return F.floor(seq / F.lit(block_size)).cast("long")
+
+
 def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
                  carry: DataFrame | None = None, dedupe: bool = True) -> Scanned:
     """Prefix scan of arrivals per (site, topic).
 
     ``carry`` (site, topic, hw, last_value) holds the state left by earlier
     input, as a stream keeps it between micro-batches; rows of ``readings``
-    all arrive after it.
+    all arrive after it. With ``dedupe``, copies of a record (same topic,
+    partition and seq) collapse within the scan's own shuffle.
     """
-    blk = F.floor(F.col("seq") / F.lit(block_size)).cast("long")
-    r = readings.withColumn("_blk", blk).repartition("site", "topic", "_blk")
-    if dedupe:
-        r = r.dropDuplicates(["site", "topic", "_blk", "partition", "seq"])
+    if "_blk" in readings.columns:
+        r = readings
+    else:
+        r = readings.withColumn("_blk", block_of(F.col("seq"), block_size)).repartition("site", "topic", "_blk")
+        if dedupe:
+            r = r.dropDuplicates(["site", "topic", "_blk", "partition", "seq"])
 
     order = F.struct("seq", "partition")
     blocks = r.groupBy("site", "topic", "_blk").agg(
@@ -89,6 +96,23 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
     return Scanned(rows, horizons)
 
 
+def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
+                 allowance: str | int = "3 days", block_size: int = BLOCK_SIZE) -> "Tagged":
+    """Decode and tag broker records in one shuffle.
+
+    Records are partitioned by (site, topic, block) and their copies
+    collapsed before decoding, so decoding runs spread over the shuffle's
+    partitions whatever the layout of the input files, and the arrival scan
+    needs no further exchange.
+    """
+    from meterflow.operators import decode
+
+    k = decode.keyed_records(messages, kinds).withColumn("_blk", block_of(F.col("offset"), block_size))
+    k = k.repartition("site", "kind", "_blk").distinct()
+    d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
+    return tag_lateness(d, window, allowance, block_size)
+
+
 def lateness_class(ts: Column, hw: Column, window: str | int = "1 day",
                    allowance: str | int = "3 days") -> Column:
     """The lateness class of a reading given its high watermark."""
@@ -120,6 +144,22 @@ def tag_lateness(readings: DataFrame, window: str | int = "1 day", allowance: st
     return Tagged(rows, s.horizons)
 
 
+def materialize(tagged: Tagged) -> Tagged:
+    """Write the tagged readings to the checkpoint folder once, for jobs that
+    derive many outputs from them; the horizons are recomputed from the
+    written rows, which is a cheap partial aggregation."""
+    from meterflow.session import cut_lineage
+
+    rows = cut_lineage(tagged.rows)
+    order = F.struct("seq", "partition")
+    horizons = rows.groupBy("site", "topic").agg(
+        F.max("ts").alias("horizon"), F.max_by("value", order).alias("last_value"),
+        F.max(order).alias("_pos")).select(
+        "site", "topic", "horizon", F.col("_pos.seq").alias("last_seq"),
+        F.col("_pos.partition").alias("last_partition"), "last_value")
+    return Tagged(rows, horizons)
+
+
 def closed_flag(day: Column, horizon: Column, window: str | int = "1 day") -> Column:
     """True when the newest reading has reached the end of the window."""
     return F.coalesce(horizon >= shift(day, window), F.lit(False))

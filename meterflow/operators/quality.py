@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import wire
 from meterflow.functions.timecols import DAY, floor_time, seconds_of, shift, whole_minutes
-from meterflow.operators.decode import MESSAGE_KEY, decode_all
+from meterflow.operators.decode import MESSAGE_KEY, decode_all, distinct_records
 from meterflow.operators.lateness import Tagged
 from meterflow.operators.rollups import ARCHIVED_DEVICES, device_filter
 
@@ -72,7 +72,7 @@ def unknown_devices(readings: DataFrame) -> DataFrame:
 def site_message_volume(messages: DataFrame) -> DataFrame:
     """Daily record volume per message key and topic, decodable or not;
     undecodable records fall on a null day."""
-    d = decode_all(messages.dropDuplicates(MESSAGE_KEY))
+    d = decode_all(distinct_records(messages))
     return d.groupBy("site", F.col("raw_topic").alias("topic"),
                      floor_time(F.col("ts")).alias("day")).agg(F.count("*").alias("n"))
 
@@ -82,7 +82,7 @@ def heavy_sites(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per site is a partial aggregation whose output is one row per
     site per task, so the count is exact at no extra cost over a sketch."""
-    records = messages.dropDuplicates(MESSAGE_KEY).select(wire.site_of(F.col("key")).alias("site"))
+    records = messages.select("key", *MESSAGE_KEY).distinct().select(wire.site_of(F.col("key")).alias("site"))
     total = records.select(F.count("*")).scalar()
     counts = records.groupBy("site").agg(F.count("*").alias("n"))
     return counts.where(F.col("n") >= total * F.lit(share))

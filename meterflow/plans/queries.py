@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.timecols import floor_time
 from meterflow.operators import (capture, catalog as cat, decode, encode, events, lateness, meters,
                                  offsets, quality, reports, rollups, store)
-from meterflow.operators.lateness import LATENESS_COLUMNS, tag_lateness
+from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.plans import series_job
 from meterflow.session import use_utc
 from meterflow.sources import tables
@@ -29,7 +29,7 @@ def _readings(spark, base, kinds=None) -> DataFrame:
 
 
 def _tagged(spark, base, kinds=None, **kw) -> lateness.Tagged:
-    return tag_lateness(decode.decoded_readings(_messages(spark, base), kinds), **kw)
+    return lateness.tag_messages(_messages(spark, base), kinds, **kw)
 
 
 # Sources and decoding

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
 from meterflow.operators import meters, rollups, store
-from meterflow.operators.decode import decoded_readings
-from meterflow.operators.lateness import BLOCK_SIZE, Tagged, tag_lateness
+from meterflow.operators.lateness import BLOCK_SIZE, Tagged, materialize, tag_messages
 
 DAILY_SERIES = ("daily_sum", "daily_mean", "daily_motion", "daily_water", "energy_leak", "water_leak")
 
@@ -56,8 +55,8 @@ def meter_points(tagged: Tagged, readings: DataFrame) -> DataFrame:
 def series_points(messages: DataFrame, catalog: DataFrame, closed_only: bool = False,
                   block_size: int = BLOCK_SIZE) -> SeriesOutputs:
     """All 25 series for every site, resolved to one point per key."""
-    readings = decoded_readings(messages)
-    tagged = tag_lateness(readings, block_size=block_size)
+    tagged = materialize(tag_messages(messages, block_size=block_size))
+    readings = tagged.rows
     late = store.waterlate_points(tagged)
     # Diverted water is stored as it is diverted, whether or not its day has closed.
     processed = daily_points(tagged, closed_only).unionByName(
