@@ -97,7 +97,12 @@ class SeriesStream:
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of broker records."""
+        """Handle one micro-batch of broker records.
+
+        Intermediate tables of the batch are persisted while it runs (they
+        are bounded by the trigger size) and released at the end; losing
+        them only means recomputing from the batch's input files.
+        """
         spark = batch.sparkSession
         positions = self._state(spark, "state_positions", POSITIONS_SCHEMA, batch_id)
         keys = self._state(spark, "state_keys", KEYS_SCHEMA, batch_id)
@@ -105,13 +110,20 @@ class SeriesStream:
         fresh = decode.distinct_records(batch).join(
             positions, ["topic", "partition"], "left").where(
             F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
-        decoded = decode.decode_all(fresh).persist()
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return df
+
         try:
-            self._process(spark, fresh, decoded, positions, keys, batch_id)
+            self._process(spark, fresh, hold, positions, keys, batch_id)
         finally:
-            decoded.unpersist()
+            for df in held:
+                df.unpersist()
 
-    def _process(self, spark, fresh, decoded, positions, keys, batch_id: int) -> None:
+    def _process(self, spark, fresh, hold, positions, keys, batch_id: int) -> None:
+        decoded = hold(decode.decode_all(fresh))
         readings = decode.good_rows(decoded)
         if "rejects" in self.outputs:
             self._write(decode.bad_rows(decoded), "rejects", batch_id)
@@ -122,15 +134,15 @@ class SeriesStream:
         self._write(rows.withColumn("day", floor_time(F.col("ts")).cast("date")), "tagged", batch_id, "day")
         # Continue from what was written: the batch's rows now survive the
         # loss of the executors that computed them.
-        mine = self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
-            F.col("batch_id") == batch_id)
-        batch_tagged = Tagged(mine.drop("day", "batch_id"), tagged.horizons)
-
-        new_keys = keys.join(tagged.horizons.select(
-            "site", "topic", F.col("horizon").alias("_h"), F.col("last_value").alias("_v")),
-            ["site", "topic"], "full").select(
+        mine = hold(self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
+            F.col("batch_id") == batch_id).drop("day", "batch_id"))
+        order = F.struct("seq", "partition")
+        batch_keys = mine.groupBy("site", "topic").agg(
+            F.max("ts").alias("_h"), F.max_by("value", order).alias("_v"))
+        new_keys = hold(keys.join(batch_keys, ["site", "topic"], "full").select(
             "site", "topic", F.greatest("horizon", "_h").alias("horizon"),
-            F.coalesce("_v", "last_value").alias("last_value"))
+            F.coalesce("_v", "last_value").alias("last_value")))
+        batch_tagged = Tagged(mine, new_keys)
         new_positions = positions.unionByName(fresh.groupBy("topic", "partition").agg(
             F.max("offset").alias("max_offset"))).groupBy("topic", "partition").agg(
             F.max("max_offset").alias("max_offset"))
@@ -140,9 +152,9 @@ class SeriesStream:
         if "late" in self.outputs:
             self._write(store.late_side_output(batch_tagged), "late", batch_id)
         if "published" in self.outputs:
-            self._write(encode_messages(batch_tagged.rows), "published", batch_id)
+            self._write(encode_messages(mine), "published", batch_id)
         if "store" in self.outputs or "revisions" in self.outputs:
-            self._store(spark, batch_tagged, keys, new_keys, readings, batch_id)
+            self._store(spark, hold, batch_tagged, keys, new_keys, readings, batch_id)
 
         self._write(new_keys, "state_keys", batch_id)
         self._write(new_positions, "state_positions", batch_id)
@@ -165,15 +177,15 @@ class SeriesStream:
             "site", floor_time(F.col("ts")).alias("day"))
         return touched.unionByName(closed).unionByName(earlier).distinct()
 
-    def _store(self, spark, batch_tagged: Tagged, keys, new_keys, readings, batch_id: int) -> None:
-        affected = self._affected_days(spark, batch_tagged.rows, keys, new_keys, batch_id)
+    def _store(self, spark, hold, batch_tagged: Tagged, keys, new_keys, readings, batch_id: int) -> None:
+        affected = hold(self._affected_days(spark, batch_tagged.rows, keys, new_keys, batch_id))
         days = affected.select(F.col("day").cast("date").alias("day")).distinct()
         history = self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
             F.col("batch_id") <= batch_id).join(days, "day", "left_semi").withColumn(
             "_d", floor_time(F.col("ts"))).join(
             affected.withColumnRenamed("day", "_d"), ["site", "_d"], "left_semi").drop("_d")
         horizons = new_keys.select("site", "topic", "horizon")
-        recent = Tagged(history.drop("day"), horizons)
+        recent = Tagged(hold(history.drop("day", "batch_id")), horizons)
 
         if "revisions" in self.outputs:
             mine = batch_tagged.rows.where(F.col("topic") == "water").select("site", "partition", "seq")
@@ -185,9 +197,9 @@ class SeriesStream:
                 "site", F.lit("processed").alias("layer"), "name", F.col("day").alias("ts"), "value")
             diffs = store.last_write(meter_diff(batch_tagged), ["site", "name", "ts"], F.struct("seq", "partition"))
             processed = daily.unionByName(late).unionByName(
-                meter_passthrough(readings).select("site", "layer", "name", "ts", "value")).unionByName(
+                meter_passthrough(batch_tagged.rows).select("site", "layer", "name", "ts", "value")).unionByName(
                 diffs.select("site", F.lit("processed").alias("layer"), "name", "ts", "value"))
-            raw = store.raw_archive(readings, self.catalog).select("site", "layer", "name", "ts", "value")
+            raw = store.raw_archive(batch_tagged.rows, self.catalog).select("site", "layer", "name", "ts", "value")
             points = with_category(processed.unionByName(raw), self.catalog)
             self._write(points.withColumn("day", floor_time(F.col("ts")).cast("date")),
                         "store", batch_id, "layer", "day")
