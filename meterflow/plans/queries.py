@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.timecols import floor_time
-from meterflow.operators import (capture, catalog as cat, decode, encode, events, lateness, meters,
+from meterflow.operators import (capture, catalog as cat, decode, encode, events, forecast, lateness, meters,
                                  offsets, quality, reports, rollups, store)
 from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.plans import series_job
@@ -298,6 +298,21 @@ def capture_replay_job(spark, base):
     return capture.capture_replay(_lines(spark, base))
 
 
+# Forecasts and anomalies
+
+def consumption_forecast(spark, base):
+    """One-step-ahead daily energy and water forecasts per site, and the next day's."""
+    report = site_daily_report(spark, base)
+    return forecast.consumption_forecast(forecast.daily_use(report))
+
+
+def meter_anomaly_detection(spark, base):
+    """Closed site-days whose meter balance departs from the site's usual level."""
+    t = _tagged(spark, base, ["totalenergy", "electrical", "hvac", "totalwater", "water"])
+    b = meters.energy_balance(t).unionByName(meters.water_balance(t)).where(F.col("is_closed"))
+    return forecast.meter_anomalies(b.drop("is_closed"))
+
+
 # Cross-check data
 
 def events_to_readings(spark, base):

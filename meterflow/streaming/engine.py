@@ -70,6 +70,9 @@ class SeriesStream:
     catalog: DataFrame
     block_size: int = BLOCK_SIZE
     outputs: frozenset = field(default_factory=lambda: ALL_OUTPUTS)
+    closed_only: bool = True
+    """Store day-stamped series only once their day has closed (a stream's
+    contract); False stores open days too, as a batch refresh does."""
 
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
@@ -192,7 +195,7 @@ class SeriesStream:
             rev = store.late_revisions(recent).join(mine, ["site", "partition", "seq"], "left_semi")
             self._write(rev, "revisions", batch_id)
         if "store" in self.outputs:
-            daily = daily_points(recent, closed_only=True)
+            daily = daily_points(recent, closed_only=self.closed_only)
             late = store.waterlate_points(batch_tagged).select(
                 "site", F.lit("processed").alias("layer"), "name", F.col("day").alias("ts"), "value")
             diffs = store.last_write(meter_diff(batch_tagged), ["site", "name", "ts"], F.struct("seq", "partition"))
@@ -204,6 +207,11 @@ class SeriesStream:
             self._write(points.withColumn("day", floor_time(F.col("ts")).cast("date")),
                         "store", batch_id, "layer", "day")
 
+    def seed_store(self, points: DataFrame) -> None:
+        """Start the store from existing points, below every batch's version."""
+        self._write(points.select(*store.POINT_COLUMNS).withColumn("day", floor_time(F.col("ts")).cast("date")),
+                    "store", -1, "layer", "day")
+
     # Running ---------------------------------------------------------------
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
