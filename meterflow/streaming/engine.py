@@ -146,8 +146,8 @@ class SeriesStream:
             "site", "topic", F.greatest("horizon", "_h").alias("horizon"),
             F.coalesce("_v", "last_value").alias("last_value")))
         batch_tagged = Tagged(mine, new_keys)
-        new_positions = positions.unionByName(fresh.groupBy("topic", "partition").agg(
-            F.max("offset").alias("max_offset"))).groupBy("topic", "partition").agg(
+        seen = decoded.groupBy(F.col("raw_topic").alias("topic"), "partition").agg(F.max("seq").alias("max_offset"))
+        new_positions = positions.unionByName(seen).groupBy("topic", "partition").agg(
             F.max("max_offset").alias("max_offset"))
 
         if "diffs" in self.outputs:
