@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,16 +90,15 @@ class SeriesStream:
 
     def _state(self, spark, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
         """The state the previous batch left (every batch writes it in full)."""
-        if batch_id == 0 or not self._exists(spark, name):
-            return spark.createDataFrame([], schema)
-        s = self._read(spark, name, _with(schema, BATCH))
+        empty = spark.createDataFrame([], schema)
+        if batch_id == 0:
+            return empty
+        try:
+            s = self._read(spark, name, _with(schema, BATCH))
+        except AnalysisException:
+            return empty  # no batch has written state yet
         return s.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
-    def _exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of broker records.
 
