@@ -35,41 +35,50 @@ def _tagged(spark, base, kinds=None, **kw) -> lateness.Tagged:
 # Sources and decoding
 
 def topic_scan(spark, base):
+    """Every distinct record of the seven sensor topics from the earliest offset, as sent."""
     return decode.topic_scan(_messages(spark, base))
 
 
 def decode_messages(spark, base):
+    """Distinct records decoded into readings (site, topic, name, ts, value, partition, seq)."""
     return _readings(spark, base)
 
 
 def decode_rejects(spark, base):
+    """Distinct records that do not decode, with the reason; the quarantine table."""
     return decode.rejects(_messages(spark, base))
 
 
 def ingest_validate_job(spark, base):
+    """The validated readings of a batch ingest; :func:`meterflow.plans.ingest.run_ingest` writes them and the quarantine table."""
     return _readings(spark, base)
 
 
 def rejects_by_reason(spark, base):
+    """Rejected records per topic and reason, and their share of the topic's records."""
     return decode.rejects_by_reason(_messages(spark, base))
 
 
 def encode_messages(spark, base):
+    """Readings encoded back into broker records of their kind's topic."""
     return encode.encode_messages(_readings(spark, base))
 
 
 # Per-reading operators
 
 def sensor_filter(spark, base, name: str = "MiAC1"):
+    """Readings of one sensor name, exact and case-sensitive."""
     return _readings(spark, base).where(F.col("name") == name)
 
 
 def negate_usage(spark, base):
+    """Electrical and HVAC readings with their sign flipped, so a sum subtracts them."""
     r = _readings(spark, base, ["electrical", "hvac"])
     return r.withColumn("value", -F.col("value"))
 
 
 def day_floor(spark, base):
+    """Readings restamped to 00:00 UTC of their day."""
     return _readings(spark, base).withColumn("ts", floor_time(F.col("ts")))
 
 
@@ -84,194 +93,238 @@ def stream_union(spark, base):
 # Lateness
 
 def lateness_tagging(spark, base):
+    """Each reading with its high watermark and lateness class."""
     return _tagged(spark, base).rows.select(*LATENESS_COLUMNS)
 
 
 def late_side_output(spark, base):
+    """Water readings whose day window had expired on arrival."""
     return store.late_side_output(_tagged(spark, base, ["water"]))
 
 
 def waterlate_points(spark, base):
+    """Diverted water per site and day, last arrival wins: the Waterlate series."""
     return store.waterlate_points(_tagged(spark, base, ["water"]))
 
 
 def late_revisions(spark, base):
+    """Each revision of a day's water sum caused by a tolerably late reading."""
     return store.late_revisions(_tagged(spark, base, ["water"]))
 
 
 def lateness_summary(spark, base):
+    """Readings and their sum per site, topic, day and lateness class."""
     return rollups.lateness_summary(_tagged(spark, base))
 
 
 def arrival_disorder(spark, base):
+    """How far readings arrive behind the newest earlier reading, per site and topic."""
     return quality.arrival_disorder(_tagged(spark, base))
 
 
 # Daily series
 
 def daily_sum(spark, base):
+    """Daily energy use per site of MiAC1, MiAC2, HVAC1 and HVAC2, with is_closed."""
     return rollups.daily_sum(_tagged(spark, base, ["electrical", "hvac"]))
 
 
 def daily_mean(spark, base):
+    """Daily mean temperature per site of TH1 and TH2, with is_closed."""
     return rollups.daily_mean(_tagged(spark, base, ["thermo"]))
 
 
 def daily_motion(spark, base):
+    """Daily motion events per site (sum of the motion topic), with is_closed."""
     return rollups.daily_motion(_tagged(spark, base, ["motion"]))
 
 
 def daily_water(spark, base):
+    """Daily water use per site, revised by tolerably late readings, with is_closed."""
     return rollups.daily_water(_tagged(spark, base, ["water"]))
 
 
 def energy_leak(spark, base):
+    """Daily cumulative energy meter readings minus device energy use per site."""
     return rollups.energy_leak(_tagged(spark, base, ["totalenergy", "electrical", "hvac"]))
 
 
 def water_leak(spark, base):
+    """Daily cumulative water meter readings minus on-time water use per site."""
     return rollups.water_leak(_tagged(spark, base, ["totalwater", "water"]))
 
 
 def energy_balance(spark, base):
+    """Daily metered energy (next-midnight difference) minus device energy use."""
     return meters.energy_balance(_tagged(spark, base, ["totalenergy", "electrical", "hvac"]))
 
 
 def water_balance(spark, base):
+    """Daily metered water (next-midnight difference) minus revised water use."""
     return meters.water_balance(_tagged(spark, base, ["totalwater", "water"]))
 
 
 def hourly_energy(spark, base):
+    """Hourly energy use per device: one-hour windows, no allowance for late readings."""
     return rollups.hourly_device_sum(
         _tagged(spark, base, ["electrical", "hvac"], window="1 hour", allowance=0))
 
 
 def device_daily_energy(spark, base):
+    """Daily energy use of every device name on the energy topics, configured or not."""
     return rollups.device_daily_energy(_tagged(spark, base, ["electrical", "hvac"]))
 
 
 def temperature_range(spark, base):
+    """Daily lowest and highest on-time temperature per thermometer."""
     return rollups.temperature_range(_tagged(spark, base, ["thermo"]))
 
 
 # Meters
 
 def meter_passthrough(spark, base):
+    """Cumulative meter readings copied to the processed Etot and Wtot series."""
     return meters.meter_passthrough(decode.decoded_readings(_messages(spark, base), meters.METER_TOPICS))
 
 
 def meter_diff(spark, base):
+    """Each meter reading minus the previous arrival: the Ediff and Wdiff series."""
     return meters.meter_diff(_tagged(spark, base, meters.METER_TOPICS))
 
 
 def meter_daily_use(spark, base):
+    """Meter differences credited to the day they measure."""
     return meters.meter_daily_use(meter_diff(spark, base))
 
 
 def meter_resets(spark, base):
+    """Meter readings lower than the previous arrival."""
     return meters.meter_resets(meter_diff(spark, base))
 
 
 def meter_gap_days(spark, base):
+    """Days without a meter reading between a meter's first and last reading."""
     return meters.meter_gap_days(decode.decoded_readings(_messages(spark, base), meters.METER_TOPICS))
 
 
 # Store and catalog
 
 def series_catalog(spark, base):
+    """The configured series as a validated routing table of store paths."""
     return cat.validated(tables.catalog(spark, base))
 
 
 def building_series_job(spark, base):
+    """The whole batch job: all 25 series per site after last-write-wins."""
     m = _messages(spark, base)
     return series_job.building_series_job(m, tables.catalog(spark, base))
 
 
 def raw_archive(spark, base):
+    """Every catalogued device and meter reading in the raw layer, late ones included."""
     m = _messages(spark, base)
     return store.raw_archive(decode.decoded_readings(m), tables.catalog(spark, base))
 
 
 def point_projection(spark, base):
+    """The job's points addressed by their series path."""
     return cat.project_points(building_series_job(spark, base), tables.catalog(spark, base))
 
 
 def store_compaction(spark, base):
+    """The stored write log resolved to the current value of each point."""
     use_utc(spark)
     return store.compact(tables.stored_points(spark, base))
 
 
 def series_upsert(spark, base):
+    """The stored points merged with the job's new points; new points replace old ones."""
     return store.upsert(store_compaction(spark, base), building_series_job(spark, base))
 
 
 def store_revision_audit(spark, base):
+    """Stored points whose value the new run changes, old and new."""
     return store.revision_audit(store_compaction(spark, base), building_series_job(spark, base))
 
 
 def series_coverage(spark, base):
+    """Points per site in each configured series, 0 where a site has none."""
     return reports.series_coverage(building_series_job(spark, base), tables.catalog(spark, base))
 
 
 # Data quality
 
 def duplicate_readings(spark, base):
+    """Readings sent more than once under different offsets."""
     return quality.duplicate_readings(_readings(spark, base))
 
 
 def redelivered_records(spark, base):
+    """Broker records delivered more than once at the same position."""
     return quality.redelivered_records(_messages(spark, base))
 
 
 def sensor_gaps(spark, base):
+    """Silent periods longer than two hours of each periodic device."""
     return quality.sensor_gaps(decode.decoded_readings(_messages(spark, base), quality.PERIODIC_TOPICS))
 
 
 def sensor_inventory(spark, base):
+    """Every device seen per site: first and last reading, count, and whether it fell silent."""
     return quality.sensor_inventory(_readings(spark, base))
 
 
 def unknown_devices(spark, base):
+    """Readings of device names that no configured series archives."""
     return quality.unknown_devices(_readings(spark, base, ["electrical", "hvac", "thermo"]))
 
 
 def site_message_volume(spark, base):
+    """Daily record volume per message key and topic, decodable or not."""
     return quality.site_message_volume(_messages(spark, base))
 
 
 # Reports
 
 def site_daily_report(spark, base):
+    """One row per site and day: energy, water, mean temperature and motion."""
     return reports.site_daily_report(_tagged(spark, base, ["electrical", "hvac", "thermo", "water", "motion"]))
 
 
 def fleet_daily_totals(spark, base):
+    """Daily energy and water over all sites, and the number of reporting sites."""
     return reports.fleet_daily_totals(site_daily_report(spark, base))
 
 
 def top_energy_sites(spark, base):
+    """The ten sites with the highest energy use each day."""
     return reports.top_energy_sites(site_daily_report(spark, base))
 
 
 def approx_temperature_quantiles(spark, base):
+    """Approximate daily median and 95th percentile per thermometer."""
     return reports.temperature_quantiles(_tagged(spark, base, ["thermo"]))
 
 
 def approx_active_sites(spark, base):
+    """Approximate distinct sites reporting per topic and day."""
     return quality.active_sites(_readings(spark, base))
 
 
 def approx_heavy_sites(spark, base):
+    """Sites sending at least one percent of all records, with their counts."""
     return quality.heavy_sites(_messages(spark, base))
 
 
 # Consumer offsets
 
 def resume_from_commits(spark, base):
+    """Where each consumer group resumes on each partition and how much remains."""
     return offsets.resume_points(tables.consumer_offsets(spark, base), _messages(spark, base))
 
 
 def commit_anomalies(spark, base):
+    """Consumer commits that move backwards or point past the end of a partition."""
     return offsets.commit_anomalies(tables.consumer_offsets(spark, base), _messages(spark, base))
 
 
@@ -283,18 +336,22 @@ def _lines(spark, base):
 
 
 def capture_decode(spark, base):
+    """Captured water text lines decoded into readings in line order."""
     return capture.capture_decode(_lines(spark, base))
 
 
 def capture_rejects(spark, base):
+    """Captured lines that do not decode, with the reason."""
     return capture.capture_rejects(_lines(spark, base))
 
 
 def capture_lateness_counts(spark, base):
+    """Decoded captured lines per file and lateness class."""
     return capture.capture_lateness_counts(_lines(spark, base))
 
 
 def capture_replay_job(spark, base):
+    """Captured files replayed through decoding, lateness and daily sums."""
     return capture.capture_replay(_lines(spark, base))
 
 
@@ -316,5 +373,6 @@ def meter_anomaly_detection(spark, base):
 # Cross-check data
 
 def events_to_readings(spark, base):
+    """Stand-in sensor readings derived from the events table, for cross-checks."""
     use_utc(spark)
     return events.events_to_readings(tables.events(spark, base))

@@ -45,40 +45,49 @@ def processed_days(points: DataFrame, names: list[str]) -> DataFrame:
 
 
 def stream_ingest(spark, base):
+    """The continuous readings table: every decodable record exactly once."""
     return _engine(spark, base, "stream_ingest", {"readings", "rejects", "tagged"}).readings(spark)
 
 
 def stream_lateness_tagging(spark, base):
+    """Lateness tagged on the stream from per-site, per-topic state."""
     return _engine(spark, base, "stream_lateness_tagging", {"tagged"}).tagged(spark).select(*LATENESS_COLUMNS)
 
 
 def stream_meter_diff(spark, base):
+    """Meter differences on the stream, the previous value kept in state."""
     return _engine(spark, base, "stream_meter_diff", {"tagged", "diffs"}).diffs(spark)
 
 
 def stream_daily_window(spark, base):
+    """Closed days of the device, thermometer and motion series, each emitted once."""
     e = _engine(spark, base, "stream_daily_window", {"tagged", "store"})
     return processed_days(e.store(spark), DAILY_DEVICES)
 
 
 def stream_daily_water(spark, base):
+    """Closed days of daily water use, revised by tolerably late readings."""
     e = _engine(spark, base, "stream_daily_water", {"tagged", "store", "late", "revisions"})
     return processed_days(e.store(spark), ["W1"])
 
 
 def stream_chained_window(spark, base):
+    """Closed days of the two leak series."""
     e = _engine(spark, base, "stream_chained_window", {"tagged", "store"})
     return processed_days(e.store(spark), ["Eleak", "Wleak"])
 
 
 def stream_raw_archive(spark, base):
+    """The raw layer of the store written continuously."""
     e = _engine(spark, base, "stream_raw_archive", {"tagged", "store"})
     return e.store(spark).where(F.col("layer") == "raw")
 
 
 def streaming_series_job(spark, base):
+    """The whole job as a stream: the store after all available input."""
     return _engine(spark, base, "streaming_series_job").store(spark)
 
 
 def stream_publish(spark, base):
+    """Readings published continuously as broker records of their topics."""
     return _engine(spark, base, "stream_publish", {"tagged", "published"}).published(spark)
