@@ -37,7 +37,7 @@ from meterflow.functions.timecols import DAY, floor_time, shift
 from meterflow.operators import decode, store
 from meterflow.operators.catalog import with_category
 from meterflow.operators.encode import encode_messages
-from meterflow.operators.lateness import BLOCK_SIZE, Tagged, tag_lateness
+from meterflow.operators.lateness import BLOCK_SIZE, Tagged, block_of, tag_lateness
 from meterflow.operators.meters import meter_diff, meter_passthrough
 from meterflow.plans.series_job import daily_points
 from meterflow.sources.tables import POINTS_SCHEMA, READINGS_SCHEMA
@@ -90,7 +90,7 @@ class SeriesStream:
 
     def _state(self, spark, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
         """The state the previous batch left (every batch writes it in full)."""
-        empty = spark.createDataFrame([], schema)
+        empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         if batch_id == 0:
             return empty
         try:
@@ -110,8 +110,13 @@ class SeriesStream:
         positions = self._state(spark, "state_positions", POSITIONS_SCHEMA, batch_id)
         keys = self._state(spark, "state_keys", KEYS_SCHEMA, batch_id)
 
-        fresh = decode.distinct_records(batch).join(
-            positions, ["topic", "partition"], "left").where(
+        # One shuffle by (site, topic, offset block) serves the removal of
+        # copies, the decoding and the arrival scan of the tagging. The
+        # offsets table has one row per topic partition, a number fixed by
+        # the broker's configuration, so it is broadcast.
+        keyed = decode.keyed_records(batch).withColumn("_blk", block_of(F.col("offset"), self.block_size))
+        fresh = keyed.repartition("site", "kind", "_blk").distinct().join(
+            F.broadcast(positions), ["topic", "partition"], "left").where(
             F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
         held: list[DataFrame] = []
 
@@ -126,8 +131,8 @@ class SeriesStream:
                 df.unpersist()
 
     def _process(self, spark, fresh, hold, positions, keys, batch_id: int) -> None:
-        decoded = hold(decode.decode_all(fresh))
-        readings = decode.good_rows(decoded)
+        decoded = hold(decode.decode_all(fresh, keep=["_blk"]))
+        readings = decode.good_rows(decoded, [*decode.READING_COLUMNS, "_blk"])
         if "rejects" in self.outputs:
             self._write(decode.bad_rows(decoded), "rejects", batch_id)
 
