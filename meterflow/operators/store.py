@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from meterflow.functions.timecols import floor_time
 from meterflow.operators import catalog as cat
 from meterflow.operators.dimensions import sized_broadcast
-from meterflow.operators.lateness import LATE_OK, ON_TIME, TOO_LATE, Tagged
+from meterflow.functions.exact import exact
+from meterflow.operators.lateness import BLOCK_SIZE, LATE_OK, ON_TIME, TOO_LATE, Tagged, block_of
 from meterflow.sources.tables import STORED_POINTS_SCHEMA
 
 POINT_KEY = ["site", "layer", "name", "ts"]
@@ -58,20 +59,27 @@ def waterlate_points(tagged: Tagged) -> DataFrame:
         "site", F.lit("Waterlate").alias("name"), "day", "value")
 
 
-def late_revisions(tagged: Tagged) -> DataFrame:
+def late_revisions(tagged: Tagged, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each revision of a day's water sum caused by a tolerably late reading.
 
     Every on-time reading of a day arrives before its first tolerably late
     one (the high watermark only grows), so a revision is the day's on-time
     total plus the running sum of the late readings so far. The running sum
-    spans only the late readings of one site-day.
+    is a two-level prefix scan, like the arrival scan: per-block sums of one
+    site-day's late readings are prefix-summed in a small table, and each
+    block adds its own running sum, so no task holds a whole site-day.
     """
     water = tagged.rows.where(F.col("topic") == "water").withColumn("day", floor_time(F.col("ts")))
     base = water.where(F.col("lateness") == ON_TIME).groupBy("site", "day").agg(
-        F.sum(F.col("value").cast("decimal(38,10)")).alias("_base"))
-    late = water.where(F.col("lateness") == LATE_OK)
-    w = Window.partitionBy("site", "day").orderBy("seq", "partition").rowsBetween(Window.unboundedPreceding, 0)
-    running = late.withColumn("_run", F.sum(F.col("value").cast("decimal(38,10)")).over(w))
+        F.sum(exact("value")).alias("_base"))
+    late = water.where(F.col("lateness") == LATE_OK).withColumn("_blk", block_of(F.col("seq"), block_size))
+    blocks = late.groupBy("site", "day", "_blk").agg(F.sum(exact("value")).alias("_bsum"))
+    wb = Window.partitionBy("site", "day").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocks.select("site", "day", "_blk", F.sum("_bsum").over(wb).alias("_before"))
+    w = Window.partitionBy("site", "day", "_blk").orderBy("seq", "partition").rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = late.join(prefix, ["site", "day", "_blk"]).withColumn(
+        "_run", F.coalesce("_before", F.lit(0)) + F.sum(exact("value")).over(w))
     return running.join(base, ["site", "day"], "left").select(
         "site", F.lit("W1").alias("name"), "day", "partition", "seq",
         (F.col("_run") + F.coalesce(F.col("_base"), F.lit(0))).cast("double").alias("value"))

@@ -116,3 +116,12 @@ def test_carry_continues_a_scan(spark):
     second = tag_lateness(r.where(F.col("seq") >= 3), carry=carry)
     parts = {x["seq"]: (x["hw"], x["lateness"]) for x in first.rows.union(second.rows).collect()}
     assert parts == whole
+
+
+def test_revisions_do_not_depend_on_block_size(spark):
+    from conftest import tables
+    from meterflow.sources.tables import messages
+    t = tag_messages(messages(spark, tables("odd")), ["water"])
+    whole = sorted(map(tuple, store.late_revisions(t).collect()))
+    for block in (1, 7, 64):
+        assert sorted(map(tuple, store.late_revisions(t, block_size=block).collect())) == whole
