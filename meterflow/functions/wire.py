@@ -68,12 +68,14 @@ def with_parsed(df: DataFrame, text: str) -> DataFrame:
 def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
     """Rows meeting ``condition``, projected to ``columns``.
 
-    Emitted through a generator over a zero- or one-element array, which the
-    optimizer cannot push below earlier projections, so expensive columns
-    are computed once and not again inside a pushed-down filter.
+    Each row is exploded over a zero- or one-element array instead of being
+    filtered: the optimizer cannot push a generator below earlier
+    projections, so expensive columns are computed once and not again inside
+    a pushed-down filter; and the row's own columns pass through unchanged,
+    which keeps any partitioning on them.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+    keep = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", keep).select(*[F.col(c) if isinstance(c, str) else c for c in columns])
 
 
 def message_reason(value: Column, utf8: Column, problem: Column) -> Column:
