@@ -124,6 +124,7 @@ def write_versioned(points: DataFrame, path: str, version: int) -> None:
     (points.select(*POINT_COLUMNS)
      .withColumn("day", F.date_format(floor_time(F.col("ts")), "yyyy-MM-dd"))
      .withColumn("version", F.lit(version).cast("long"))
+     .hint("rebalance", "layer", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "day", "version").parquet(path))
 

@@ -23,6 +23,6 @@ def run_ingest(messages: DataFrame, readings_path: str, quarantine_path: str) ->
 
     decoded = cut_lineage(decode.decode_all(decode.distinct_records(messages)))
     (decode.good_rows(decoded).withColumn("day", F.date_format(floor_time(F.col("ts")), "yyyy-MM-dd"))
-     .write.mode("overwrite").partitionBy("topic", "day").parquet(readings_path))
+     .hint("rebalance", "topic", "day").write.mode("overwrite").partitionBy("topic", "day").parquet(readings_path))
     decode.bad_rows(decoded).write.mode("overwrite").partitionBy("topic").parquet(quarantine_path)
     return decoded.groupBy(F.coalesce("reason", F.lit("ok")).alias("outcome")).agg(F.count("*").alias("n"))

@@ -81,6 +81,14 @@ class SeriesStream:
     # Writing ---------------------------------------------------------------
 
     def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        """Replace batch ``batch_id``'s partitions of table ``name``.
+
+        Rows are rebalanced by the partition columns first, so each batch
+        writes a few files per partition; adaptive execution splits a
+        partition that holds most of the batch instead of giving it to one
+        task."""
+        if partitions:
+            df = df.hint("rebalance", *partitions)
         (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partitions, "batch_id").parquet(self.path(name)))
