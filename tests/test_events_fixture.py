@@ -52,3 +52,14 @@ def test_spot_values(spark):
     ediff = meters.meter_diff(t).where(s0 & (F.col("name") == "Ediff") &
                                        (F.col("ts") == F.lit("2024-01-02").cast("timestamp"))).collect()
     assert round(ediff[0]["value"], 2) == 2398.92
+
+
+def test_water_balance_less_too_late_water_is_ten(spark):
+    """The derived water meter credits each day's water plus 10; the balance
+    subtracts the revised daily use, which leaves out too-late water."""
+    t = tag_messages(encode_messages(events_to_readings(events(spark, tables("sf0.01")))))
+    late = store.late_side_output(t).groupBy("site", F.date_trunc("day", "ts").alias("day")).agg(
+        F.sum(F.col("value").cast("decimal(38,10)")).alias("late"))
+    b = meters.water_balance(t).join(late, ["site", "day"], "left")
+    values = [round(float(x["value"]) - float(x["late"] or 0), 6) for x in b.collect()]
+    assert values and all(v == 10 for v in values)
