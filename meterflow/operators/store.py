@@ -135,3 +135,10 @@ def read_store(spark, path: str) -> DataFrame:
                           [T.StructField("layer", T.StringType()), T.StructField("day", T.StringType()),
                            T.StructField("version", T.LongType())])
     return compact(spark.read.schema(schema).parquet(path))
+
+
+def compact_store(spark, path: str, out_path: str, version: int = 0) -> None:
+    """Write the current contents of the store at ``path`` as a fresh store
+    at ``out_path`` holding one version, so later reads scan one row per
+    point instead of the whole write log. The source store is left as is."""
+    write_versioned(read_store(spark, path), out_path, version)

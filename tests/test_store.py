@@ -51,3 +51,15 @@ def test_series_job_has_only_catalogued_series(spark):
     cat = spark.read.parquet(f"{base}/series_catalog.parquet").select("layer", "name")
     assert points.join(cat, ["layer", "name"], "left_anti").count() == 0
     assert points.groupBy("site", "layer", "name", "ts").count().where(F.col("count") > 1).count() == 0
+
+
+def test_compaction_job_keeps_current_points(spark, scratch):
+    points = queries.building_series_job(spark, tables("sf0.001"))
+    path, out = f"{scratch}/store", f"{scratch}/compacted"
+    store.write_versioned(points, path, 1)
+    store.write_versioned(points.withColumn("value", F.col("value") + 1), path, 2)
+    store.compact_store(spark, path, out)
+    cols = ["site", "layer", "category", "name", "ts", "value"]
+    assert sorted(map(tuple, store.read_store(spark, out).select(cols).collect())) == \
+        sorted(map(tuple, store.read_store(spark, path).select(cols).collect()))
+    assert spark.read.parquet(out).count() == points.count()
