@@ -85,6 +85,21 @@ def late_revisions(tagged: Tagged, block_size: int = BLOCK_SIZE) -> DataFrame:
         (F.col("_run") + F.coalesce(F.col("_base"), F.lit(0))).cast("double").alias("value"))
 
 
+def water_revision_impact(tagged: Tagged) -> DataFrame:
+    """Per site and day revised by tolerably late water: the sum first
+    emitted (on-time readings only), the final sum, the number of revisions
+    and the change. Shows how much late data moves the daily figures."""
+    water = tagged.rows.where((F.col("topic") == "water") & F.col("lateness").isin(ON_TIME, LATE_OK))
+    g = water.groupBy("site", floor_time(F.col("ts")).alias("day")).agg(
+        F.sum(F.when(F.col("lateness") == ON_TIME, exact("value"))).alias("_first"),
+        F.sum(exact("value")).alias("_final"),
+        F.count(F.when(F.col("lateness") == LATE_OK, 1)).alias("revisions"))
+    first = F.coalesce(F.col("_first"), F.lit(0))
+    return g.where(F.col("revisions") > 0).select(
+        "site", "day", first.cast("double").alias("first_value"), F.col("_final").cast("double").alias("final_value"),
+        "revisions", (F.col("_final") - first).cast("double").alias("change"))
+
+
 def compact(log: DataFrame) -> DataFrame:
     """Resolve a write log (with ``version``) to the current point per key:
     the newest version wins; among equal versions the larger value."""

@@ -112,6 +112,11 @@ def late_revisions(spark, base):
     return store.late_revisions(_tagged(spark, base, ["water"]))
 
 
+def water_revision_impact(spark, base):
+    """Per site and day, how much tolerably late water revised the first daily sum."""
+    return store.water_revision_impact(_tagged(spark, base, ["water"]))
+
+
 def lateness_summary(spark, base):
     """Readings and their sum per site, topic, day and lateness class."""
     return rollups.lateness_summary(_tagged(spark, base))
