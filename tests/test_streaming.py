@@ -36,22 +36,24 @@ def run(spark, engine, src, checkpoint):
     engine.start(file_stream(spark, src, max_files_per_trigger=1), checkpoint).awaitTermination()
 
 
-def check_equal(spark, engine):
-    assert rows(engine.readings(spark)) == rows(queries.decode_messages(spark, BASE))
-    assert rows(engine.rejects(spark)) == rows(queries.decode_rejects(spark, BASE))
-    assert rows(engine.tagged(spark).select(*LATENESS_COLUMNS)) == rows(queries.lateness_tagging(spark, BASE))
-    assert rows(engine.diffs(spark)) == rows(queries.meter_diff(spark, BASE))
-    assert rows(engine.late(spark)) == rows(queries.late_side_output(spark, BASE))
-    assert rows(engine.revisions(spark)) == rows(queries.late_revisions(spark, BASE))
-    assert rows(engine.published(spark)) == rows(queries.encode_messages(spark, BASE))
-    assert rows(engine.store(spark), POINT_COLUMNS) == rows(closed_store(spark, BASE), POINT_COLUMNS)
-
-
-def test_split_stream_equals_batch(spark, scratch):
-    split_by_offset(f"{BASE}/sensor_messages.parquet", f"{scratch}/src", 3)
-    engine = SeriesStream(f"{scratch}/tables", catalog(spark, BASE))
+def check_equal(spark, engine, base=BASE):
+    assert rows(engine.readings(spark)) == rows(queries.decode_messages(spark, base))
+    assert rows(engine.rejects(spark)) == rows(queries.decode_rejects(spark, base))
+    assert rows(engine.tagged(spark).select(*LATENESS_COLUMNS)) == rows(queries.lateness_tagging(spark, base))
+    assert rows(engine.diffs(spark)) == rows(queries.meter_diff(spark, base))
+    assert rows(engine.late(spark)) == rows(queries.late_side_output(spark, base))
+    assert rows(engine.revisions(spark)) == rows(queries.late_revisions(spark, base))
+    assert rows(engine.published(spark)) == rows(queries.encode_messages(spark, base))
+    assert rows(engine.store(spark), POINT_COLUMNS) == rows(closed_store(spark, base), POINT_COLUMNS)
+
+
+@pytest.mark.parametrize("data,parts", [("sf0.001", 3), ("odd", 5)])
+def test_split_stream_equals_batch(spark, scratch, data, parts):
+    base = tables(data)
+    split_by_offset(f"{base}/sensor_messages.parquet", f"{scratch}/src", parts)
+    engine = SeriesStream(f"{scratch}/tables", catalog(spark, base))
     run(spark, engine, f"{scratch}/src", f"{scratch}/checkpoint")
-    check_equal(spark, engine)
+    check_equal(spark, engine, base)
 
 
 class StopMidWrite(SeriesStream):
