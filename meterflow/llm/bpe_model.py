@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,12 @@ class BytePairCodec:
         return b"".join(self.tokens[ids])
 
 
+@lru_cache(maxsize=1)
+def codec_of(ranks_file: str) -> BytePairCodec:
+    """The codec of this process, which later tasks go on using."""
+    return BytePairCodec(read_ranks(ranks_file))
+
+
 def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document its ids and the bytes that they decode to.
 
@@ -110,7 +117,7 @@ def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(read_ranks(ranks_file))
+        codec = codec_of(ranks_file)
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 ids = [codec.encode(text.as_py()) for text in rows.column("text")]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import row_key
+from meterflow.session import scratch_path
 
 SPACES = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,6 +47,10 @@ def _positions_to_drop(docs: DataFrame, min_chars: int, min_documents: int) -> D
         lines.groupBy("hash").agg(F.count_distinct("id").alias("n"), F.max("id").alias("holder"))
         .where(F.col("n") >= min_documents).select("hash", "holder")
     )
+    # Written first: a join of two plain inputs can split a line that very many documents hold.
+    path = scratch_path(docs.sparkSession, "shared_lines")
+    shared.write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
     return (
         lines.join(shared, "hash").where("id != holder")
         .groupBy("id", "row").agg(F.collect_set("pos").alias("drop"))

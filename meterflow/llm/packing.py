@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from meterflow.llm.words import PieceCache, tokenizer_encoder
+from meterflow.llm.words import tokenizer_cache
 
 WINDOW = 2048
 POOL_PIECES = 8192
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, windows = PieceCache(tokenizer_encoder(tokenizer_file)), _Windows(window, TaskContext.get().partitionId())
+        cache, windows = tokenizer_cache(tokenizer_file), _Windows(window, TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 windows.add(doc_id, cache.encode_text(text.as_py()) + end)

@@ -3,6 +3,7 @@
 Documents are tokenised in ascending doc_id order. A segment holds a run of
 whole documents and stores
 
+- ``start``: the tokens before it in its part of the files,
 - ``vocabulary``: the token ids it uses, most frequent first,
 - ``control``: two bits per token, the bytes that its rank takes less one,
 - ``data``: the ranks, little endian, in one to four bytes each,
@@ -29,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import in_id_order
-from meterflow.llm.words import PieceCache, tokenizer_encoder
+from meterflow.llm.words import tokenizer_cache
 
 SEGMENT_TOKENS = 1 << 20
-SEGMENT_SCHEMA = "part int, segment int, doc_ids array<long>, lengths array<long>, vocabulary binary, control binary, data binary"
+SEGMENT_SCHEMA = "part int, start long, doc_ids array<long>, lengths array<long>, vocabulary binary, control binary, data binary"
 #: Bytes taken by each of the four tokens that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -71,15 +72,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, part, number = PieceCache(tokenizer_encoder(tokenizer_file)), TaskContext.get().partitionId(), 0
+        cache, part, start = tokenizer_cache(tokenizer_file), TaskContext.get().partitionId(), 0
         doc_ids, texts, held = [], [], 0
 
         def segment() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(texts), "<u4")
-            row = (part, number, doc_ids, [len(t) // 4 for t in texts], *encode_ids(ids))
+            row = (part, start, doc_ids, [len(t) // 4 for t in texts], *encode_ids(ids))
             return pa.RecordBatch.from_arrays(
-                [pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()))],
-                ["part", "segment", "doc_ids", "lengths", "vocabulary", "control", "data"])
+                [pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()))],
+                ["part", "start", "doc_ids", "lengths", "vocabulary", "control", "data"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -88,7 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 held += len(texts[-1]) // 4
                 if held >= segment_tokens:
                     yield segment()
-                    number, doc_ids, texts, held = number + 1, [], [], 0
+                    start, doc_ids, texts, held = start + held, [], [], 0
         if doc_ids:
             yield segment()
 
@@ -103,23 +104,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, segment, doc_ids, lengths, *coded = (c[row].as_py() for c in batch.columns)
+                part, start, doc_ids, lengths, *coded = (c[row].as_py() for c in batch.columns)
                 ends = np.cumsum(np.array(lengths, np.int64))
-                ids = memoryview(decode_ids(*coded, int(ends[-1])).astype("<u4").tobytes())
-                texts = [bytes(ids[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths)]
+                ids = decode_ids(*coded, int(ends[-1])).astype("<u4").tobytes()
+                texts = [ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part] * len(texts), pa.int32()), pa.array([segment] * len(texts), pa.int32()), pa.array(doc_ids, pa.int64()),
-                     pa.array(ends - lengths), pa.array(lengths, pa.int64()), pa.array(texts, pa.binary())],
-                    ["part", "segment", "doc_id", "within", "n_tokens", "ids"])
+                    [pa.array([part] * len(texts), pa.int32()), pa.array(doc_ids, pa.int64()), pa.array(ends - lengths + start),
+                     pa.array(lengths, pa.int64()), pa.array(texts, pa.binary())],
+                    ["part", "doc_id", "start", "n_tokens", "ids"])
 
     files = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    sizes = files.select("part", "segment", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    # One row per part meets in the window over parts; segments are summed inside their part.
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
-    parts = parts.select("part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("part_start"))
-    inside = F.coalesce(F.sum("n").over(before.partitionBy("part").orderBy("segment")), F.lit(0))
-    starts = sizes.select("part", "segment", inside.alias("inside")).join(parts, "part")
-    rows = files.mapInArrow(documents, "part int, segment int, doc_id long, within long, n_tokens long, ids binary")
-    return rows.join(starts, ["part", "segment"]).select(
-        "doc_id", (F.col("part_start") + F.col("inside") + F.col("within")).alias("start"), "n_tokens", "ids")
+    # One small row per written part, so the window and the broadcast stay small at any size.
+    sizes = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    rows = files.mapInArrow(documents, "part int, doc_id long, start long, n_tokens long, ids binary")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")

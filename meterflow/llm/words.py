@@ -2,7 +2,7 @@
 
 Byte-level BPE vocabularies merge only inside the matches of a split pattern,
 and their pattern always starts a new match at a space between two visible
-characters. A text can thus be cut there and each piece encoded once per task:
+characters. A text can thus be cut there and each piece encoded once per worker process:
 most pieces of a corpus repeat, and looking one up costs a small part of
 encoding it. Runs of white space that hold an inner space are the one place
 where cutting would change matches; a text with such a run goes to the encoder
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -20,7 +21,7 @@ import numpy as np
 _WIDE_GAP = re.compile(r" \s* ")
 #: Letters and then punctuation: a match of the pattern ends between them.
 _WORD_AND_REST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?][^ ]*)")
-#: Pieces that a task remembers; later ones are encoded each time they occur.
+#: Pieces that a worker process remembers; later ones are encoded each time they occur.
 CACHED_PIECES = 800_000
 
 
@@ -70,3 +71,9 @@ def tokenizer_encoder(path: str) -> Callable[[str], list[int]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=1)
+def tokenizer_cache(path: str) -> PieceCache:
+    """The cache of this process, which later tasks go on using."""
+    return PieceCache(tokenizer_encoder(path))
