@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe_model, lines, packing, quality, token_files
+from meterflow.llm import bpe_model, lines, packing, personal, quality, token_files
 from meterflow.llm.tables import read_documents
 from meterflow.session import scratch_path
 
@@ -56,3 +56,13 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
     pieces = packing.pack_documents(read_documents(spark, tables_dir), tokenizer_path(TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data per document: counts and digest of what fixed patterns
+    find, and all spans with those learned from context."""
+    found = personal.spans_by_document(read_documents(spark, tables_dir))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    fixed = F.filter("spans", lambda s: ~s["learned"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(text(fixed), 256).alias("base_sha256"), text("spans").alias("spans"))
