@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe_model, lines, packing, personal, quality, token_files
+from meterflow.llm import bpe_model, lines, packing, personal, quality, similar, token_files
 from meterflow.llm.tables import read_documents
 from meterflow.session import scratch_path
 
@@ -66,3 +66,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: ~s["learned"])
     count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(text(fixed), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    groups = similar.group_similar(read_documents(spark, tables_dir), words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
