@@ -16,8 +16,8 @@ positions are listed by their smallest hashes too, as many as linked sets need.
 *Derived answers.* In every list the set that occurs in most lists is the hub,
 and the others are first compared with it alone. A set that links to the hub
 takes over the hub's group. Sets that are in one group by then are not compared,
-nor are two sets whose overlaps with their common hub rule out a link. Only what
-is left in a list is compared pair by pair.
+nor are two sets whose overlaps with their common hub, or whose parity sketches,
+rule out a link. Only what is left in a list is compared element by element.
 
 Nothing is capped: every link between different sets is found directly or
 through sets that link.
@@ -45,6 +45,8 @@ from meterflow.session import scratch_path
 
 KNOWN_WORDS = 500_000
 ROWS_AT_ONCE = 500_000
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,6 +79,12 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(mix(out))
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """A bit for every bucket of hashes: whether the set has an odd number there."""
+    odd = np.bincount((elements & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_id(elements: np.ndarray) -> int:
     """Names a set; as a signed 64-bit number."""
     return int(mix(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True) + np.uint64(len(elements))).view(np.int64)[0])
@@ -118,6 +126,17 @@ class Similarity:
                 keys.append(mix(elements[:few] + np.uint64(number)))
         return np.concatenate(keys).view(np.int64)
 
+    def may_link(self, x: str, y: str) -> Column:
+        """Whether two sets of a list, both compared with its hub, can link."""
+        col = lambda side, name: F.col(f"{side}.{name}")
+        size = col(x, "size") + col(y, "size")
+        # They share at most what both share with the hub and what both have beside it,
+        most = F.least(col(x, "common"), col(y, "common")) + F.least(
+            col(x, "size") - col(x, "common"), col(y, "size") - col(y, "common"))
+        # and differ in at least as many elements as their parities differ in bits.
+        differ = sum(F.bit_count(col(x, f"parity{i}").bitwiseXOR(col(y, f"parity{i}"))) for i in range(PARITY_WORDS))
+        return self.links(most, size, 0) & (2 * self.percent * size <= (100 + self.percent) * (size - differ))
+
     def links(self, common: Column | int, a: Column | int, b: Column | int) -> Column | bool:
         return (100 + self.percent) * common >= self.percent * (a + b)
 
@@ -186,17 +205,22 @@ def _compare(pairs: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def _listed_elements(docs: DataFrame, sets: DataFrame, lists: DataFrame, rule: Similarity) -> DataFrame:
-    """The elements of every set in ``lists``, from one document that has it."""
+    """Elements, size and parity sketch of every set in ``lists``, from one
+    document that has it."""
+    words = [f"parity{i}" for i in range(PARITY_WORDS)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = [shingles(t.as_py(), rule.words) for t in batch.column("text")]
+            parities = np.array([parity(x) for x in sets], np.int64).reshape(-1, PARITY_WORDS).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set"), pa.array([shingles(t.as_py(), rule.words).tobytes() for t in batch.column("text")], pa.binary())], ["set", "elements"])
+                [batch.column("set"), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets], pa.int64()),
+                 *(pa.array(np.ascontiguousarray(p)) for p in parities)], ["set", "elements", "size", *words])
 
     lowest = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), "row")
     holders = sets.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min(lowest).alias("h")).select("set", "h.*")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), row_key().alias("row"), "text")
-    return texts.join(holders, ["id", "row"]).select("set", "text").mapInArrow(read, "set long, elements binary").dropDuplicates(["set"])
+    return texts.join(holders, ["id", "row"]).select("set", "text").mapInArrow(read, ", ".join(["set long, elements binary, size long", *(f"{w} long" for w in words)])).dropDuplicates(["set"])
 
 
 def _set_links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -218,15 +242,12 @@ def _set_links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     groups = connected_components(linked)
     grouped = lists.join(groups, lists["set"] == groups["node"], "left").select("key", "set", F.coalesce("component", "set").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    open_lists = stored(grouped.join(mixed, "key").join(hubs, "key"), "open")
-    a, b = open_lists.alias("a"), open_lists.alias("b")
-    rest = a.join(b, F.expr("a.key = b.key and a.group < b.group")).where("a.set != a.b and b.set != b.b").select(
-        F.col("a.set").alias("a"), F.col("b.set").alias("b"), F.col("a.b").alias("hub")).distinct()
-    to_hub = compared.select("a", F.col("b").alias("hub"), F.col("size_a").alias("size"), "common")
-    known = rest.join(to_hub.toDF("a", "hub", "size_a", "common_a"), ["a", "hub"]).join(to_hub.toDF("b", "hub", "size_b", "common_b"), ["b", "hub"])
-    # Two sets share at most what both share with the hub and what both have beside it.
-    most = F.least("common_a", "common_b") + F.least(F.col("size_a") - F.col("common_a"), F.col("size_b") - F.col("common_b"))
-    unsure = known.where(rule.links(most, F.col("size_a"), F.col("size_b"))).select("a", "b").distinct()
+    to_hub = compared.select(F.col("a").alias("set"), "b", "common")
+    rest = grouped.join(mixed, "key").join(hubs, "key").where("set != b").join(to_hub, ["set", "b"])
+    rest = stored(rest.join(elements.drop("elements"), "set").drop("b"), "open")
+    x, y = rest.alias("x"), rest.alias("y")
+    unsure = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & rule.may_link("x", "y"))
+    unsure = unsure.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
     late = _compare(unsure, elements).where(rule.links(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
     return stored(linked.unionByName(late), "links")
 
