@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe_model, lines, packing, personal, quality, similar, token_files
+from meterflow.llm import bpe_model, lines, packing, passages, personal, quality, similar, token_files
 from meterflow.llm.tables import read_documents
 from meterflow.session import scratch_path
 
@@ -72,3 +72,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word shingles."""
     groups = similar.group_similar(read_documents(spark, tables_dir), words=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What repeated 100-byte passages take from every document, and a digest
+    of what is left."""
+    left = passages.remove_repeated_passages(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

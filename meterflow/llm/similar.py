@@ -264,3 +264,16 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     least = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "group", "left").select(
         "doc_id", "row", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the
+    smallest doc_id. Documents without words have no copies and stay."""
+    path = scratch_path(docs.sparkSession, "kept_documents")
+    found = group_similar(docs, words, percent)
+    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("d")).select("d.*")
+    first.unionByName(found.where("n_shingles = 0").select("doc_id", "row")).write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path).distinct().select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_d"), F.col("doc_id").alias("_id"), row_key().alias("_row"))
+    rows = rows.alias("r").join(kept.alias("k"), F.expr("r._row = k._row and r._id <=> k._id"), "left_semi").dropDuplicates(["_id", "_row"])
+    return rows.select(*[F.col(f"_d.`{c}`") for c in docs.columns])
