@@ -12,16 +12,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(38,10)"
+#: Doubles from here on do not fit the decimal type.
+LIMIT = 1e27
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def exact(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast(SUM_TYPE)
+    """``c`` as a decimal; a value beyond the type's range becomes its limit."""
+    return F.greatest(F.least(_col(c), F.lit(LIMIT)), F.lit(-LIMIT)).cast(SUM_TYPE)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of doubles computed exactly, as a double (null for no input)."""
-    return F.sum(exact(c)).cast("double")
+    """Sum of doubles computed exactly, as a double (null for no input). With a
+    value too large for decimals the sum is a double's, to its precision."""
+    return F.when(F.max(F.abs(_col(c))) >= LIMIT, F.sum(_col(c))).otherwise(F.sum(exact(c)).cast("double"))
+
+
+def exact_difference(c: Column | str, other: Column | str) -> Column:
+    """``c`` minus ``other`` (null: 0), as a double."""
+    a, b = _col(c), F.coalesce(_col(other), F.lit(0.0))
+    return F.when((F.abs(a) >= LIMIT) | (F.abs(b) >= LIMIT), a - b).otherwise((exact(a) - exact(b)).cast("double"))
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -36,10 +36,11 @@ def routing(catalog: DataFrame) -> DataFrame:
     return sized_broadcast(catalog.select("layer", "name", "category", "topic", "path").dropDuplicates(["layer", "name"]))
 
 
-def with_category(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach each point's category from the catalog; unknown series drop out."""
+def with_category(points: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
+    """Attach each point's category from the catalog; unknown series drop out.
+    ``extra`` columns stay."""
     r = routing(catalog).select("layer", "name", "category")
-    return points.join(r, ["layer", "name"]).select("site", "layer", "category", "name", "ts", "value")
+    return points.join(r, ["layer", "name"]).select("site", "layer", "category", "name", "ts", "value", *extra)
 
 
 def project_points(points: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.exact import exact, exact_sum
+from meterflow.functions.exact import exact, exact_difference, exact_sum
 from meterflow.functions.timecols import DAY, floor_time, shift
 from meterflow.operators.lateness import ON_TIME, Scanned, Tagged, closed_flag
 from meterflow.operators.rollups import daily_water
@@ -42,7 +42,7 @@ def meter_diff(scanned: Scanned | Tagged) -> DataFrame:
     first keeps its own value. A reset gives a negative value; gaps are not
     spread over days."""
     m = scanned.rows.where(F.col("topic").isin(METER_TOPICS))
-    diff = (exact("value") - F.coalesce(exact("prev_value"), F.lit(0))).cast("double")
+    diff = exact_difference("value", "prev_value")
     return m.select("site", _map(F.col("topic"), 2).alias("name"), "ts", "partition", "seq",
                     diff.alias("value"))
 

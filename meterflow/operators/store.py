@@ -23,25 +23,30 @@ POINT_KEY = ["site", "layer", "name", "ts"]
 POINT_COLUMNS = ["site", "layer", "category", "name", "ts", "value"]
 
 
+#: Topics with one device per site, whose readings count under any name.
+ANY_NAME_TOPICS = ("water", "motion", "totalenergy", "totalwater")
+
+
 def last_write(rows: DataFrame, key: list[str], order) -> DataFrame:
     """The value of each key's newest row by ``order`` (partial aggregation
     first, so a hot key is pre-reduced before the shuffle)."""
     return rows.groupBy(*key).agg(F.max_by("value", order).alias("value"))
 
 
-def raw_archive(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def raw_archive(readings: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
     """Every catalogued device and meter reading in the raw layer, late ones
-    included. A topic feeding one raw series archives any name under it; a
-    topic feeding several keeps only readings named exactly after one."""
+    included. Water, motion and the meters are archived under any name; other
+    topics keep only readings named exactly after a series. ``extra`` may ask
+    for ``arrival``, the (seq, partition) of the reading that was kept."""
     raw = cat.routing(catalog).where(F.col("layer") == "raw").select(
         F.col("topic").alias("_topic"), F.col("name").alias("_series"), "category")
-    per_topic = raw.groupBy("_topic").agg(F.count("*").alias("_k"))
-    raw = sized_broadcast(raw.join(per_topic, "_topic"))
+    raw = sized_broadcast(raw)
     j = readings.join(raw, (F.col("topic") == F.col("_topic")) &
-                      ((F.col("_k") == 1) | (F.col("name") == F.col("_series"))))
-    points = last_write(j, ["site", "_series", "category", "ts"], F.struct("seq", "partition"))
+                      (F.col("topic").isin(*ANY_NAME_TOPICS) | (F.col("name") == F.col("_series"))))
+    arrival = F.struct("seq", "partition")
+    points = j.groupBy("site", "_series", "category", "ts").agg(F.max_by("value", arrival).alias("value"), F.max(arrival).alias("arrival"))
     return points.select("site", F.lit("raw").alias("layer"), "category",
-                         F.col("_series").alias("name"), "ts", "value")
+                         F.col("_series").alias("name"), "ts", "value", *extra)
 
 
 def late_side_output(tagged: Tagged, topic: str = "water") -> DataFrame:

@@ -3,14 +3,15 @@
 Each micro-batch runs the batch operators on the new records, starting from
 keyed state left by the batches before it:
 
-* per (topic, partition): the highest offset processed, so a record
-  delivered again is dropped;
+* the position (topic, partition, offset) of every record processed, filed
+  by ranges of offsets, so a record delivered again is dropped and one that
+  arrives out of order is not;
 * per (site, topic): the newest ``ts`` seen (the high watermark the next
   reading is judged by) and the last arrival's value (the meter difference's
   predecessor).
 
-State is a small table written in full by every batch under the batch id,
-next to the query's checkpoint. Tagging continues from it exactly as the
+The keys' state is a small table written in full by every batch under the
+batch id, next to the query's checkpoint. Tagging continues from it exactly as the
 batch scan continues from an earlier block, so a result never depends on
 how the stream was split, and one site's or topic's progress never expires
 another's rows. All work stays in the JVM; no Python runs per row.
@@ -42,11 +43,13 @@ from meterflow.operators.meters import meter_diff, meter_passthrough
 from meterflow.plans.series_job import daily_points
 from meterflow.sources.tables import POINTS_SCHEMA, READINGS_SCHEMA
 
+#: Offsets filed together; a batch reads only the files of its own ranges.
+OFFSET_RANGE = 1_000_000
 ALL_OUTPUTS = frozenset({"readings", "rejects", "tagged", "diffs", "store", "late", "revisions", "published"})
 
 POSITIONS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("max_offset", T.LongType())])
+    T.StructField("offset", T.LongType()), T.StructField("offsets", T.LongType())])
 KEYS_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("horizon", T.TimestampType()), T.StructField("last_value", T.DoubleType())])
@@ -60,6 +63,7 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 BATCH = T.StructField("batch_id", T.LongType())
+ARRIVAL = T.StructField("arrival", T.StructType([T.StructField("seq", T.LongType()), T.StructField("partition", T.IntegerType())]))
 DAYF = T.StructField("day", T.DateType())
 
 
@@ -107,6 +111,16 @@ class SeriesStream:
             return empty  # no batch has written state yet
         return s.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
+    def _seen(self, spark, batch_id: int) -> DataFrame | None:
+        """Positions of all records that earlier batches processed."""
+        if batch_id == 0:
+            return None
+        try:
+            s = self._read(spark, "state_positions", _with(POSITIONS_SCHEMA, BATCH))
+        except AnalysisException:
+            return None  # no batch has written state yet
+        return s.where(F.col("batch_id") < batch_id).drop("batch_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of broker records.
 
@@ -115,17 +129,17 @@ class SeriesStream:
         them only means recomputing from the batch's input files.
         """
         spark = batch.sparkSession
-        positions = self._state(spark, "state_positions", POSITIONS_SCHEMA, batch_id)
+        positions = self._seen(spark, batch_id)
         keys = self._state(spark, "state_keys", KEYS_SCHEMA, batch_id)
 
         # One shuffle by (site, topic, offset block) serves the removal of
-        # copies, the decoding and the arrival scan of the tagging. The
-        # offsets table has one row per topic partition, a number fixed by
-        # the broker's configuration, so it is broadcast.
+        # copies, the decoding and the arrival scan of the tagging.
         keyed = decode.keyed_records(batch).withColumn("_blk", block_of(F.col("offset"), self.block_size))
-        fresh = keyed.repartition("site", "kind", "_blk").distinct().join(
-            F.broadcast(positions), ["topic", "partition"], "left").where(
-            F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
+        fresh = keyed.repartition("site", "kind", "_blk").distinct()
+        if positions is not None:
+            ranges = [r[0] for r in batch.select(F.floor(F.col("offset") / OFFSET_RANGE)).distinct().collect()]
+            positions = positions.where(F.col("offsets").isin(ranges)).drop("offsets")
+            fresh = fresh.join(positions, ["topic", "partition", "offset"], "left_anti")
         held: list[DataFrame] = []
 
         def hold(df: DataFrame) -> DataFrame:
@@ -133,12 +147,12 @@ class SeriesStream:
             return df
 
         try:
-            self._process(spark, fresh, hold, positions, keys, batch_id)
+            self._process(spark, fresh, hold, keys, batch_id)
         finally:
             for df in held:
                 df.unpersist()
 
-    def _process(self, spark, fresh, hold, positions, keys, batch_id: int) -> None:
+    def _process(self, spark, fresh, hold, keys, batch_id: int) -> None:
         decoded = hold(decode.decode_all(fresh, keep=["_blk"]))
         readings = decode.good_rows(decoded, [*decode.READING_COLUMNS, "_blk"])
         if "rejects" in self.outputs:
@@ -159,9 +173,8 @@ class SeriesStream:
             "site", "topic", F.greatest("horizon", "_h").alias("horizon"),
             F.coalesce("_v", "last_value").alias("last_value")))
         batch_tagged = Tagged(mine, new_keys)
-        seen = decoded.groupBy(F.col("raw_topic").alias("topic"), "partition").agg(F.max("seq").alias("max_offset"))
-        new_positions = positions.unionByName(seen).groupBy("topic", "partition").agg(
-            F.max("max_offset").alias("max_offset"))
+        seen = decoded.select(F.col("raw_topic").alias("topic"), "partition", F.col("seq").alias("offset"),
+                              F.floor(F.col("seq") / OFFSET_RANGE).alias("offsets"))
 
         if "diffs" in self.outputs:
             self._write(meter_diff(batch_tagged), "diffs", batch_id)
@@ -173,7 +186,7 @@ class SeriesStream:
             self._store(spark, hold, batch_tagged, keys, new_keys, readings, batch_id)
 
         self._write(new_keys, "state_keys", batch_id)
-        self._write(new_positions, "state_positions", batch_id)
+        self._write(seen, "state_positions", batch_id, "offsets")
 
     def _affected_days(self, spark, batch_rows: DataFrame, keys: DataFrame, new_keys: DataFrame,
                        batch_id: int) -> DataFrame:
@@ -215,8 +228,8 @@ class SeriesStream:
             processed = daily.unionByName(late).unionByName(
                 meter_passthrough(batch_tagged.rows).select("site", "layer", "name", "ts", "value")).unionByName(
                 diffs.select("site", F.lit("processed").alias("layer"), "name", "ts", "value"))
-            raw = store.raw_archive(batch_tagged.rows, self.catalog).select("site", "layer", "name", "ts", "value")
-            points = with_category(processed.unionByName(raw), self.catalog)
+            raw = store.raw_archive(batch_tagged.rows, self.catalog, "arrival").select("site", "layer", "name", "ts", "value", "arrival")
+            points = with_category(processed.unionByName(raw, allowMissingColumns=True), self.catalog, "arrival")
             self._write(points.withColumn("day", floor_time(F.col("ts")).cast("date")),
                         "store", batch_id, "layer", "day")
 
@@ -270,10 +283,11 @@ class SeriesStream:
         return self._read(spark, "published", _with(MESSAGES_SCHEMA, BATCH)).drop("batch_id")
 
     def store(self, spark: SparkSession) -> DataFrame:
-        """The store after last-write-wins: each key's newest batch."""
+        """The store after last-write-wins: raw points by arrival, all others by
+        the newest batch."""
         schema = T.StructType([f for f in POINTS_SCHEMA.fields if f.name != "layer"] + [
-            T.StructField("layer", T.StringType()), DAYF, BATCH])
+            T.StructField("layer", T.StringType()), ARRIVAL, DAYF, BATCH])
         log = self._read(spark, "store", schema)
-        g = log.groupBy(*store.POINT_KEY).agg(F.max_by(F.struct("category", "value"), "batch_id").alias("_p"))
+        g = log.groupBy(*store.POINT_KEY).agg(F.max_by(F.struct("category", "value"), F.struct("arrival", "batch_id")).alias("_p"))
         return g.select("site", "layer", F.col("_p.category").alias("category"), "name", "ts",
                         F.col("_p.value").alias("value"))

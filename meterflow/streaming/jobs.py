@@ -16,7 +16,7 @@ from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.session import scratch_path, use_utc
 from meterflow.sources import tables
 from meterflow.streaming.engine import ALL_OUTPUTS, SeriesStream
-from meterflow.streaming.sources import file_stream
+from meterflow.streaming.sources import table_stream
 
 DAILY_DEVICES = ["MiAC1", "MiAC2", "HVAC1", "HVAC2", "TH1", "TH2", "Mov1"]
 
@@ -35,7 +35,7 @@ def run_stream(spark: SparkSession, messages: DataFrame, catalog: DataFrame, pur
 
 def _engine(spark: SparkSession, base: str, purpose: str, outputs=ALL_OUTPUTS) -> SeriesStream:
     use_utc(spark)
-    stream = file_stream(spark, base, "sensor_messages.parquet")
+    stream = table_stream(spark, base, "sensor_messages")
     return run_stream(spark, stream, tables.catalog(spark, base), purpose, outputs)
 
 

@@ -30,3 +30,10 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
+
+
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Broker records of the table ``<base>/<name>.parquet``, which may be one
+    file or a folder of part files, in any order."""
+    # A pattern matches both; a plain path has to be a folder.
+    return spark.readStream.schema(MESSAGES_SCHEMA).parquet(f"{base.rstrip('/')}/{name}.parque[t]")

@@ -6,14 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """A folder of input tables: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

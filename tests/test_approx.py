@@ -6,7 +6,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators import forecast
 from meterflow.plans import queries
 

@@ -4,7 +4,7 @@ job: counts and spot values computed independently for that table."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators import meters, rollups, store
 from meterflow.operators.encode import encode_messages
 from meterflow.operators.events import events_to_readings

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.plans import compare, queries, expected_sql
 
 

@@ -1,6 +1,6 @@
 """Batch ingest writes every record to exactly one of its two tables."""
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.plans.ingest import run_ingest
 from meterflow.sources.tables import messages
 

@@ -98,7 +98,7 @@ def test_block_scan_equals_brute_force(spark):
 
 
 def test_classes_partition_the_readings(spark):
-    from conftest import tables
+    from sample_tables import tables
     from meterflow.sources.tables import messages
     t = tag_messages(messages(spark, tables("odd")))
     total = readings(messages(spark, tables("odd"))).count()
@@ -119,7 +119,7 @@ def test_carry_continues_a_scan(spark):
 
 
 def test_revisions_do_not_depend_on_block_size(spark):
-    from conftest import tables
+    from sample_tables import tables
     from meterflow.sources.tables import messages
     t = tag_messages(messages(spark, tables("odd")), ["water"])
     whole = sorted(map(tuple, store.late_revisions(t).collect()))

@@ -40,7 +40,7 @@ def test_energy_balance_is_100_on_derived_events(spark):
     """Readings derived from the events table credit each day's device use
     plus 100 to a meter stamped at the next midnight, so every balance is
     exactly 100."""
-    from conftest import tables
+    from sample_tables import tables
     from meterflow.operators.encode import encode_messages
     from meterflow.operators.events import events_to_readings
     from meterflow.sources.tables import events

@@ -1,7 +1,7 @@
 """Resume points and pending counts do not depend on the offset blocks used
 to count them."""
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators.offsets import resume_points
 from meterflow.sources.tables import consumer_offsets, messages
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators import store
 from meterflow.plans import queries
 from meterflow.sources.tables import POINTS_SCHEMA, STORED_POINTS_SCHEMA

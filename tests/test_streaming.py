@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators import lateness, rollups
 from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.plans import queries

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import records
-from conftest import tables
+from sample_tables import tables
 from meterflow.operators import decode
 from meterflow.operators.encode import encode_messages
 from meterflow.sources.tables import messages
