@@ -6,7 +6,9 @@ A string is filed under the smallest hash among its short grams, which equal
 strings share. Successive strings under one hash form a segment of text. Only
 segments whose hash occurs again are compared: they are brought together by
 hash, in corpus order, and a suffix array of a bounded number of them at a time
-shows which strings repeat. A hash with very many segments is worked through
+shows which strings repeat. A segment that equals an earlier one repeats as a
+whole, and a hash with a single text has nothing to compare, so neither gets
+there. A hash with very many segments is worked through
 piece by piece, and only segments that brought something new are carried on, so
 memory follows distinct text and not the number of copies.
 
@@ -18,12 +20,14 @@ never read.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, decompress
 
 from meterflow.llm.similar import mix
 from meterflow.llm.suffixes import repeats_before, suffix_array
@@ -82,6 +86,18 @@ def _covered(starts: np.ndarray, at: int) -> Iterator[tuple[int, int]]:
             yield at + int(a), at + int(b) + LENGTH
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """id, row and ``columns`` of ``docs`` with the text compressed, for shuffles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = pa.array([squeeze(t.as_py().encode()) for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*batch.schema.names[:-1], "packed"])
+
+    return docs.select("id", "row", *columns, "text").mapInArrow(pack, ", ".join([*(f"{c} long" for c in ("id", "row", *columns)), "packed binary"]))
+
+
 def _shared_segments(docs: DataFrame) -> DataFrame:
     """Segments that may hold repeated strings: hash, id, row, start, text."""
 
@@ -99,17 +115,18 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, parts = batch.column("text")[i].as_py().encode(), batch.column("parts")[i].as_py()
+                text, parts = decompress(batch.column("packed")[i].as_py()), batch.column("parts")[i].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["hash"] for p in parts], pa.int64()), pa.array([batch.column("id")[i].as_py()] * len(parts), pa.int64()),
+                    [pa.array([p["hash"] for p in parts], pa.int64()), pa.array([p["again"] for p in parts], pa.bool_()), pa.array([batch.column("id")[i].as_py()] * len(parts), pa.int64()),
                      pa.array([batch.column("row")[i].as_py()] * len(parts), pa.int64()), pa.array([p["first"] for p in parts], pa.int32()),
-                     pa.array([text[p["first"] : p["last"] + LENGTH] for p in parts], pa.binary())], ["hash", "id", "row", "first", "text"])
+                     pa.array([text[p["first"] : p["last"] + LENGTH] for p in parts], pa.binary())], ["hash", "again", "id", "row", "first", "text"])
 
     found = docs.mapInArrow(cut, "hash long, id long, row long, first int, last int, again boolean")
     counted = found.repartition("hash").selectExpr("*", "count(*) over (partition by hash) n")
     shared = counted.where("n > 1 or again")
-    parts = shared.groupBy("id", "row").agg(F.collect_set(F.struct("hash", "first", "last")).alias("parts"))
-    return docs.join(parts, ["id", "row"]).dropDuplicates(["id", "row"]).mapInArrow(read, "hash long, id long, row long, first int, text binary")
+    parts = shared.groupBy("id", "row").agg(F.collect_set(F.struct("hash", "first", "last", "again")).alias("parts"))
+    texts = packed(docs).join(parts, ["id", "row"]).dropDuplicates(["id", "row"])
+    return texts.mapInArrow(read, "hash long, again boolean, id long, row long, first int, text binary")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -122,17 +139,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
         def settle() -> pa.RecordBatch:
             nonlocal carried
-            again = repeated_starts([r[4] for r in carried + waiting])[len(carried):]
-            runs = [(r[1], r[2], a, b) for r, starts in zip(waiting, again) for a, b in _covered(starts, r[3])]
-            last = waiting[-1][0]
-            carried = [r for r in carried if r[0] == last] + [r for r, s in zip(waiting, again) if r[0] == last and not s.all()]
+            rows, first, texts = carried + waiting, {}, Counter()
+            for i, row in enumerate(rows):
+                if first.setdefault((row[0], row[5]), i) == i:
+                    texts[row[0]] += 1
+            unsure = [i for (key, _), i in first.items() if texts[key] > 1 or rows[i][1]]
+            again = dict(zip(unsure, repeated_starts([rows[i][5] for i in unsure]))) if unsure else {}
+            runs, fresh, last = [], [r for r in carried if r[0] == waiting[-1][0]], waiting[-1][0]
+            for i, (key, _, doc, row, at, text) in enumerate(rows[len(carried):], len(carried)):
+                if first[key, text] != i:
+                    runs.append((doc, row, at, at + len(text)))
+                    continue
+                if i in again:
+                    runs += [(doc, row, a, b) for a, b in _covered(again[i], at)]
+                if key == last and not (i in again and again[i].all()):
+                    fresh.append(rows[i])
+            carried = fresh
             columns = list(zip(*runs)) or [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "row", "first", "last"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 waiting.append(row)
-                held += len(row[4])
+                held += len(row[5])
                 if held >= SHARD_BYTES:
                     yield settle()
                     waiting, held = [], 0
@@ -150,8 +179,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             figures, kept = [], []
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
-                text, parts, at, spans = text.as_py().encode(), [], 0, 0
+            for text, runs in zip(batch.column("packed"), batch.column("runs")):
+                text, parts, at, spans = decompress(text.as_py()), [], 0, 0
                 for run in sorted((r["first"], r["last"]) for r in runs.as_py() or ()):
                     if run[0] > at or not spans:
                         parts.append(text[at : run[0]])
@@ -168,5 +197,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     path = scratch_path(docs.sparkSession, "repeated_passages")
     repeated_runs(keyed.select("id", "row", "text")).write.parquet(path)
     runs = docs.sparkSession.read.parquet(path).groupBy("id", "row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    joined = keyed.join(runs, ["id", "row"], "left").select("doc_id", "text", "runs")
+    joined = packed(keyed, "doc_id").join(runs, ["id", "row"], "left").select("doc_id", "packed", "runs")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
