@@ -30,21 +30,24 @@ are never read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import row_key
 from meterflow.session import scratch_path
 
-KNOWN_WORDS = 500_000
-ROWS_AT_ONCE = 500_000
+#: Texts are hashed together up to this size.
+BYTES_AT_ONCE = 1 << 20
+KNOWN_SETS = 500_000
 #: 64-bit words of a set's parity sketch.
 PARITY_WORDS = 8
 
@@ -55,28 +58,69 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        h = xxh64_intdigest(word)
-        if len(self) < KNOWN_WORDS:
-            self[word] = h
-        return h
+#: A value for every byte, the same for A-Z and a-z; none for the bytes between words.
+_LETTERS = mix(np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(1))
+_LETTERS[[9, 10, 11, 12, 13, 32]] = 0
+_BETWEEN_WORDS = re.compile(rb"[ \t-\r]")
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-_WORDS = _WordHashes()
+@lru_cache(2)
+def _powers(factor: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << bits, factor, np.uint64))
 
 
-def shingles(text: str | None, n: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's word n-grams."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    n = min(n, len(words))
-    out = np.full(len(words) - n + 1, n, np.uint64)
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash."""
+    starts, hashes, at = [], [], 0
+    while at < len(text):
+        gap = _BETWEEN_WORDS.search(text, at + BYTES_AT_ONCE)
+        end = gap.start() if gap else len(text)
+        letters = _LETTERS[np.frombuffer(text, np.uint8, end - at, at)]
+        inside = letters != 0
+        first = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if len(first):
+            bits = max(21, len(letters).bit_length())
+            letters *= _powers(_FACTOR, bits)[: len(letters)]
+            hashes.append(mix(np.add.reduceat(letters, first) * _powers(pow(_FACTOR, -1, 1 << 64), bits)[first]))
+            starts.append(first + at)
+        at = end
+    return (np.concatenate(starts), np.concatenate(hashes)) if starts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+
+
+def _windows(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` words."""
+    out = np.full(len(hashes) - n + 1, n, np.uint64)
     for i in range(n):
         out = mix(out) + hashes[i : len(hashes) - n + 1 + i]
-    return np.unique(mix(out))
+    return mix(out)
+
+
+def shingles(texts: list[str | None], n: int) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its word n-grams."""
+    coded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    starts, hashes = word_hashes(b" ".join(coded))
+    ends = np.searchsorted(starts, np.cumsum([len(c) + 1 for c in coded])).tolist()
+    windows, found = _windows(hashes, n) if len(hashes) >= n else None, []
+    for start, end in zip([0, *ends], ends):
+        own = np.sort(windows[start : end - n + 1] if end - start >= n else _windows(hashes[start:end], end - start)) if end > start else hashes[:0]
+        found.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
+    return found
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in blocks of about ``BYTES_AT_ONCE`` of text;
+    a longer text is a block of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).tolist()
+        first, held = 0, 0
+        for i, size in enumerate(sizes):
+            if i > first and held + size > BYTES_AT_ONCE:
+                yield batch.slice(first, i - first)
+                first, held = i, 0
+            held += size
+        if first < len(sizes):
+            yield batch.slice(first)
 
 
 def parity(elements: np.ndarray) -> np.ndarray:
@@ -85,9 +129,13 @@ def parity(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def set_id(elements: np.ndarray) -> int:
-    """Names a set; as a signed 64-bit number."""
-    return int(mix(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True) + np.uint64(len(elements))).view(np.int64)[0])
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """Names sets that are not empty; as signed 64-bit numbers."""
+    if not sets:
+        return np.zeros(0, np.int64)
+    sizes = np.array([len(x) for x in sets])
+    sums = np.add.reduceat(mix(np.concatenate(sets) ^ np.uint64(0x5851F42D4C957F2D)), np.cumsum(sizes) - sizes)
+    return mix(mix(sums + sizes.astype(np.uint64))).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -112,19 +160,28 @@ class Similarity:
         spare = 1 + differ // 20 if differ else 0
         return differ + 1 + spare, spare
 
-    def list_keys(self, elements: np.ndarray) -> np.ndarray:
-        """The index lists that a set is in."""
-        own, keys = self.size_class(len(elements)), []
-        for number in range(max(0, own - 1), own + 1):
-            count, spare = self.positions(number)
-            position = (elements >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate([[True], position[1:] != position[:-1]]))
-            content = np.add.reduceat(mix(elements + np.uint64(number)), first)
-            keys.append(mix(content ^ mix(position[first] + np.uint64(number << 32))))
-            if count - len(first) > spare:
-                few = len(elements) - -(-self.percent * len(elements) // 100) + 1
-                keys.append(mix(elements[:few] + np.uint64(number)))
-        return np.concatenate(keys).view(np.int64)
+    def list_keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The index lists that sets, none of them empty, are in: key, and
+        which of the sets."""
+        sizes, elements, keys, owners = np.array([len(x) for x in sets]), np.concatenate(sets), [], []
+        own = np.array([self.size_class(n) for n in sizes.tolist()])
+        positions = np.array([self.positions(k) for k in range(own.max() + 1)])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        for number, wanted in ((own - 1, own > 0), (own, own >= 0)):
+            count, spare = positions[np.maximum(number, 0)].T
+            classes = number.astype(np.uint64)
+            position = (elements >> np.uint64(32)) * count.astype(np.uint64)[owner] >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate([[True], (position[1:] != position[:-1]) | (owner[1:] != owner[:-1])]))
+            content = np.add.reduceat(mix(elements + classes[owner]), first)
+            of = owner[first]
+            listed = wanted[of]
+            keys.append(mix(content ^ mix(position[first] + (classes << np.uint64(32))[of]))[listed])
+            owners.append(of[listed])
+            for i in np.flatnonzero(wanted & (count - np.bincount(of, minlength=len(sets)) > spare)).tolist():
+                few = len(sets[i]) - -(-self.percent * len(sets[i]) // 100) + 1
+                keys.append(mix(sets[i][:few] + classes[i]))
+                owners.append(np.full(few, i))
+        return np.concatenate(keys).view(np.int64), np.concatenate(owners)
 
     def may_link(self, x: str, y: str) -> Column:
         """Whether two sets of a list, both compared with its hub, can link."""
@@ -145,10 +202,11 @@ def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """doc_id, row, set and size of every document; no set if it is empty."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t.as_py(), rule.words) for t in batch.column("text")]
+        for batch in in_blocks(batches):
+            found = shingles(batch.column("text").to_pylist(), rule.words)
+            names = iter(set_ids([x for x in found if len(x)]).tolist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array([set_id(x) if len(x) else None for x in found], pa.int64()),
+                [batch.column("doc_id"), batch.column("row"), pa.array([next(names) if len(x) else None for x in found], pa.int64()),
                  pa.array([len(x) for x in found], pa.int64())], ["doc_id", "row", "set", "size"])
 
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
@@ -159,27 +217,18 @@ def _lists(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Index lists that hold more than one set: key, set."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, keys, names, held = set(), [], [], 0
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), [len(k) for k in keys]))], ["key", "set"])
-
-        for batch in batches:
-            for text in batch.column("text"):
-                elements = shingles(text.as_py(), rule.words)
-                if not len(elements) or (name := set_id(elements)) in seen:
-                    continue
-                if len(seen) < KNOWN_WORDS:  # copies in one task are listed once
-                    seen.add(name)
-                keys.append(rule.list_keys(elements))
-                names.append(name)
-                held += len(keys[-1])
-                if held >= ROWS_AT_ONCE:
-                    yield rows()
-                    keys, names, held = [], [], 0
-        if keys:
-            yield rows()
+        seen = set()
+        for batch in in_blocks(batches):
+            sets = [x for x in shingles(batch.column("text").to_pylist(), rule.words) if len(x)]
+            new = {}
+            for name, elements in zip(set_ids(sets).tolist(), sets):
+                if name not in seen:
+                    new[name] = elements
+            if len(seen) < KNOWN_SETS:  # copies in one task are listed once
+                seen.update(new)
+            if new:
+                keys, owners = rule.list_keys(list(new.values()))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.array(list(new), np.int64)[owners])], ["key", "set"])
 
     listed = docs.select("text").mapInArrow(index, "key long, set long")
     shared = listed.repartition("key").selectExpr(
@@ -210,8 +259,8 @@ def _listed_elements(docs: DataFrame, sets: DataFrame, lists: DataFrame, rule: S
     words = [f"parity{i}" for i in range(PARITY_WORDS)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t.as_py(), rule.words) for t in batch.column("text")]
+        for batch in in_blocks(batches):
+            sets = shingles(batch.column("text").to_pylist(), rule.words)
             parities = np.array([parity(x) for x in sets], np.int64).reshape(-1, PARITY_WORDS).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set"), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets], pa.int64()),
