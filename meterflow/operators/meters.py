@@ -47,6 +47,12 @@ def meter_diff(scanned: Scanned | Tagged) -> DataFrame:
                     diff.alias("value"))
 
 
+def without_first_readings(tagged: Tagged) -> Tagged:
+    """``tagged`` without each meter's first arrival, whose difference would be
+    all that the meter counted before."""
+    return Tagged(tagged.rows.where(~F.col("topic").isin(METER_TOPICS) | F.col("prev_value").isNotNull()), tagged.horizons)
+
+
 def meter_daily_use(diffs: DataFrame) -> DataFrame:
     """Consumption credited to the day it measures: differences stamped in
     day D + 1 summed into D."""

@@ -364,13 +364,13 @@ def capture_replay_job(spark, base):
 
 def consumption_forecast(spark, base):
     """One-step-ahead daily energy and water forecasts per site, and the next day's."""
-    report = site_daily_report(spark, base)
-    return forecast.consumption_forecast(forecast.daily_use(report))
+    t = _tagged(spark, base, ["electrical", "hvac", "water"])
+    return forecast.consumption_forecast(forecast.daily_use(reports.site_daily_report(t), t.horizons))
 
 
 def meter_anomaly_detection(spark, base):
     """Closed site-days whose meter balance departs from the site's usual level."""
-    t = _tagged(spark, base, ["totalenergy", "electrical", "hvac", "totalwater", "water"])
+    t = meters.without_first_readings(_tagged(spark, base, ["totalenergy", "electrical", "hvac", "totalwater", "water"]))
     b = meters.energy_balance(t).unionByName(meters.water_balance(t)).where(F.col("is_closed"))
     return forecast.meter_anomalies(b.drop("is_closed"))
 
