@@ -272,8 +272,9 @@ def _listed_elements(docs: DataFrame, sets: DataFrame, lists: DataFrame, rule: S
     return texts.join(holders, ["id", "row"]).select("set", "text").mapInArrow(read, ", ".join(["set long, elements binary, size long", *(f"{w} long" for w in words)])).dropDuplicates(["set"])
 
 
-def _set_links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Links (a, b) that connect all sets which similarity connects."""
+def _set_groups(docs: DataFrame, sets: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Groups of sets (node, component) from links to hubs, and which of those
+    groups, or sets without one, further links join (node, component)."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "similar_sets")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -297,8 +298,10 @@ def _set_links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     x, y = rest.alias("x"), rest.alias("y")
     unsure = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & rule.may_link("x", "y"))
     unsure = unsure.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    late = _compare(unsure, elements).where(rule.links(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
-    return stored(linked.unionByName(late), "links")
+    late = _compare(unsure, elements).where(rule.links(F.col("common"), F.col("size_a"), F.col("size_b")))
+    for end in ("a", "b"):
+        late = late.join(groups.withColumnsRenamed({"node": end, "component": "group"}), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+    return groups, connected_components(late)
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -308,8 +311,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     path = scratch_path(spark, "document_sets")
     _sets(docs, rule).write.parquet(path)
     sets = spark.read.parquet(path)
-    groups = connected_components(_set_links(docs, sets.where("set is not null"), rule))
-    placed = sets.join(groups, sets["set"] == groups["node"], "left").select("doc_id", "row", "size", F.coalesce("component", "set").alias("group"))
+    placed = sets.withColumnRenamed("set", "group")
+    for groups in _set_groups(docs, sets.where("set is not null"), rule):
+        placed = placed.join(groups, placed["group"] == groups["node"], "left").select("doc_id", "row", "size", F.coalesce("component", "group").alias("group"))
     least = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "group", "left").select(
         "doc_id", "row", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
