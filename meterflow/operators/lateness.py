@@ -98,20 +98,14 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
 
 def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
                  allowance: str | int = "3 days", block_size: int = BLOCK_SIZE) -> "Tagged":
-    """Decode and tag broker records in one shuffle.
-
-    Decoding goes where the parallelism is. When the input already spreads
-    over at least as many splits as the cluster has cores, records are
-    decoded as they are read and the shuffle carries compact decoded rows
-    that every branch of the plan reuses. When the input is a few large
-    splits, raw records are shuffled first and decoded after the shuffle,
-    spread over its partitions.
+    """Decode and tag broker records.
+
+    Raw records are shuffled by block of arrivals; copies collapse and
+    decoding runs after that, spread over all partitions however few splits
+    the input has.
     """
     from meterflow.operators import decode
 
-    spark = messages.sparkSession
-    if messages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return tag_lateness(decode.decoded_readings(messages, kinds), window, allowance, block_size)
     k = decode.keyed_records(messages, kinds).withColumn("_blk", block_of(F.col("offset"), block_size))
     k = k.repartition("site", "kind", "_blk").distinct()
     d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
