@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.dimensions import sized_broadcast
-
 CATALOG_COLUMNS = ["layer", "category", "name", "topic", "unit", "path"]
 
 
@@ -32,8 +30,8 @@ def validated(catalog: DataFrame) -> DataFrame:
 
 
 def routing(catalog: DataFrame) -> DataFrame:
-    """The catalog as a broadcastable routing table (layer, name, category, path)."""
-    return sized_broadcast(catalog.select("layer", "name", "category", "topic", "path").dropDuplicates(["layer", "name"]))
+    """One row per configured series: layer, name, category, topic, path."""
+    return catalog.select("layer", "name", "category", "topic", "path").dropDuplicates(["layer", "name"])
 
 
 def with_category(points: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.decode import MESSAGE_KEY
-from meterflow.operators.dimensions import bounded_rows
 
 BLOCK = 1 << 20
 
@@ -29,8 +28,8 @@ def resume_points(commits: DataFrame, messages: DataFrame, block: int = BLOCK) -
         "_blk", F.floor(F.col("offset") / block).cast("long"))
     ends = records.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"), F.count("*").alias("_total"))
-    groups = bounded_rows(commits.select("group_id").distinct(), 100_000, "consumer groups")
-    grid = ends.select("*", F.explode(F.array(*[F.lit(r["group_id"]) for r in groups])).alias("group_id"))
+    # Every group has a resume point on every partition, so this product is the result itself.
+    grid = ends.crossJoin(commits.select("group_id").distinct())
     r = grid.join(latest_commits(commits), ["group_id", "topic", "partition"], "left").withColumn(
         "_cblk", F.floor(F.col("committed_offset") / block).cast("long"))
     key = ["group_id", "topic", "partition"]

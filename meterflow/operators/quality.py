@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import wire
 from meterflow.functions.timecols import DAY, floor_time, seconds_of, shift, whole_minutes
+from meterflow.operators.catalog import routing
 from meterflow.operators.decode import MESSAGE_KEY, decode_all, distinct_records
 from meterflow.operators.lateness import Tagged
-from meterflow.operators.rollups import ARCHIVED_DEVICES, device_filter
+from meterflow.operators.store import ANY_NAME_TOPICS
 
 PERIODIC_TOPICS = ["electrical", "hvac", "thermo", "water"]
 
@@ -63,10 +64,13 @@ def sensor_inventory(readings: DataFrame) -> DataFrame:
     ).withColumn("silent", F.col("last_ts") < shift(newest, -DAY))
 
 
-def unknown_devices(readings: DataFrame) -> DataFrame:
-    """Readings on the device topics under names no series archives."""
-    r = readings.where(F.col("topic").isin(list(ARCHIVED_DEVICES)) & ~device_filter(ARCHIVED_DEVICES))
-    return r.groupBy("site", "topic", "name").agg(F.count("*").alias("n"))
+def unknown_devices(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Readings on the device topics under names no raw series archives.
+
+    Readings are counted before the catalog is looked up, once per device."""
+    archived = routing(catalog).where("layer = 'raw'").select("topic", "name")
+    counts = readings.where(~F.col("topic").isin(*ANY_NAME_TOPICS)).groupBy("site", "topic", "name").agg(F.count("*").alias("n"))
+    return counts.join(archived, ["topic", "name"], "left_anti").select("site", "topic", "name", "n")
 
 
 def site_message_volume(messages: DataFrame) -> DataFrame:

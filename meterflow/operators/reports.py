@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.exact import exact
 from meterflow.functions.timecols import floor_time
-from meterflow.operators.dimensions import bounded_rows
 from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged
 from meterflow.operators.rollups import ENERGY_DEVICES, THERMOMETERS, device_filter
 
@@ -56,14 +55,10 @@ def top_energy_sites(report: DataFrame, k: int = 10) -> DataFrame:
 def series_coverage(points: DataFrame, catalog: DataFrame) -> DataFrame:
     """Points per site in each configured series, 0 where a site has none.
 
-    The configured series are a fixed, size-checked list, expanded per site
-    with explode rather than a join."""
-    series = bounded_rows(catalog.select("layer", "name").distinct(), 10_000, "series catalog")
-    sites = points.select("site").distinct()
-    grid = sites.select("site", F.explode(F.array(*[
-        F.struct(F.lit(r["layer"]).alias("layer"), F.lit(r["name"]).alias("name")) for r in series
-    ])).alias("_s")).select("site", "_s.layer", "_s.name")
+    Points are counted first. The product of sites and series is then no
+    larger than the result, which has a row for each of its pairs."""
     counts = points.groupBy("site", "layer", "name").agg(F.count("*").alias("points"))
+    grid = counts.select("site").distinct().crossJoin(catalog.select("layer", "name").distinct())
     return grid.join(counts, ["site", "layer", "name"], "left").select(
         "site", "layer", "name", F.coalesce("points", F.lit(0)).cast("long").alias("points"))
 

@@ -18,7 +18,6 @@ from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged, closed_flag,
 # Configured devices of each topic, by exact, case-sensitive name.
 ENERGY_DEVICES = {"electrical": ("MiAC1", "MiAC2"), "hvac": ("HVAC1", "HVAC2")}
 THERMOMETERS = {"thermo": ("TH1", "TH2")}
-ARCHIVED_DEVICES = {**ENERGY_DEVICES, **THERMOMETERS}
 DAILY_COLUMNS = ["site", "name", "day", "value", "is_closed"]
 
 

@@ -1,20 +1,19 @@
 """The series store: points keyed by (site, layer, name, ts), last write wins.
 
 Parquet files are immutable, so the store is a write log: each write adds
-rows under a new ``version`` and readers resolve each key to its newest
-version. Writing a version's partitions again replaces them, so a retried or
-replayed write is harmless. Compaction is an ordinary Spark job.
+rows under a ``version`` and readers resolve each key to its newest version.
+A retried or replayed write adds equal points, which resolve to one. Nothing
+already stored is removed. Compaction is an ordinary Spark job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.timecols import floor_time
 from meterflow.operators import catalog as cat
-from meterflow.operators.dimensions import sized_broadcast
 from meterflow.functions.exact import exact
 from meterflow.operators.lateness import BLOCK_SIZE, LATE_OK, ON_TIME, TOO_LATE, Tagged, block_of
 from meterflow.sources.tables import STORED_POINTS_SCHEMA
@@ -40,7 +39,6 @@ def raw_archive(readings: DataFrame, catalog: DataFrame, *extra: str) -> DataFra
     for ``arrival``, the (seq, partition) of the reading that was kept."""
     raw = cat.routing(catalog).where(F.col("layer") == "raw").select(
         F.col("topic").alias("_topic"), F.col("name").alias("_series"), "category")
-    raw = sized_broadcast(raw)
     j = readings.join(raw, (F.col("topic") == F.col("_topic")) &
                       (F.col("topic").isin(*ANY_NAME_TOPICS) | (F.col("name") == F.col("_series"))))
     arrival = F.struct("seq", "partition")
@@ -114,15 +112,13 @@ def compact(log: DataFrame) -> DataFrame:
                     F.col("_p.value").alias("value"))
 
 
-def upsert(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge new points into the current store: a new point replaces a stored
-    one with the same key, other stored points stay. Merging the same new
-    points twice gives the same store."""
-    both = current.select(*POINT_COLUMNS, F.lit(0).alias("_prio")).unionByName(
-        new.select(*POINT_COLUMNS, F.lit(1).alias("_prio")))
-    g = both.groupBy(*POINT_KEY).agg(F.max_by(F.struct("category", "value"), "_prio").alias("_p"))
-    return g.select("site", "layer", F.col("_p.category").alias("category"), "name", "ts",
-                    F.col("_p.value").alias("value"))
+def upsert(log: DataFrame, new: DataFrame, path: str) -> DataFrame:
+    """Merge new points into the store that ``log`` holds, and return it: they
+    are written to ``path`` above every version in ``log``. A new point replaces
+    a stored one with the same key, other stored points stay. Merging the same
+    new points twice gives the same store."""
+    write_versioned(new, path, next_version(log))
+    return compact(log.unionByName(read_log(log.sparkSession, path)))
 
 
 def revision_audit(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -132,29 +128,31 @@ def revision_audit(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, POINT_KEY).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
-def next_version(log: DataFrame):
+def next_version(log: DataFrame) -> Column:
     """A version above every stored one, as a lazy scalar subquery."""
     return F.coalesce(log.select(F.max("version")).scalar(), F.lit(0)) + F.lit(1)
 
 
-def write_versioned(points: DataFrame, path: str, version: int) -> None:
+def write_versioned(points: DataFrame, path: str, version: int | Column) -> None:
     """Append ``points`` to the store at ``path`` under ``version``,
-    partitioned by layer and day. Writing the same version again replaces
-    exactly its partitions, so retries and replays change nothing."""
+    partitioned by layer and day."""
     (points.select(*POINT_COLUMNS)
      .withColumn("day", F.date_format(floor_time(F.col("ts")), "yyyy-MM-dd"))
      .withColumn("version", F.lit(version).cast("long"))
      .hint("rebalance", "layer", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("layer", "day", "version").parquet(path))
+     .write.mode("append").partitionBy("layer", "day", "version").parquet(path))
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every point written by :func:`write_versioned`, with its version."""
+    partitions = [T.StructField("layer", T.StringType()), T.StructField("day", T.StringType()), T.StructField("version", T.LongType())]
+    schema = T.StructType([f for f in STORED_POINTS_SCHEMA.fields if f.name not in ("layer", "version")] + partitions)
+    return spark.read.schema(schema).parquet(path).select(*POINT_COLUMNS, "version")
 
 
-def read_store(spark, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of a store written by :func:`write_versioned`."""
-    schema = T.StructType([f for f in STORED_POINTS_SCHEMA.fields if f.name not in ("layer", "version")] +
-                          [T.StructField("layer", T.StringType()), T.StructField("day", T.StringType()),
-                           T.StructField("version", T.LongType())])
-    return compact(spark.read.schema(schema).parquet(path))
+    return compact(read_log(spark, path))
 
 
 def compact_store(spark, path: str, out_path: str, version: int = 0) -> None:

@@ -1,8 +1,9 @@
 """One function per named query: ``(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Each function
-pins the session to UTC, reads what it needs with fixed schemas and returns
-a lazy DataFrame; nothing is collected.
+pins the session to UTC and reads what it needs with fixed schemas. Jobs whose
+purpose is to store something write it to a new folder below the checkpoint
+root and return what they wrote; the others return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from meterflow.operators import (capture, catalog as cat, decode, encode, events
                                  offsets, quality, reports, rollups, store)
 from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.plans import series_job
-from meterflow.session import use_utc
+from meterflow.plans.ingest import run_ingest
+from meterflow.session import scratch_path, use_utc
 from meterflow.sources import tables
+from meterflow.streaming.sinks import publish_to_files
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -32,6 +35,11 @@ def _tagged(spark, base, kinds=None, **kw) -> lateness.Tagged:
     return lateness.tag_messages(_messages(spark, base), kinds, **kw)
 
 
+def _points(spark, base) -> DataFrame:
+    """The batch job's points for jobs that go on with them."""
+    return series_job.building_series_job(_messages(spark, base), tables.catalog(spark, base))
+
+
 # Sources and decoding
 
 def topic_scan(spark, base):
@@ -50,8 +58,11 @@ def decode_rejects(spark, base):
 
 
 def ingest_validate_job(spark, base):
-    """The validated readings of a batch ingest; :func:`meterflow.plans.ingest.run_ingest` writes them and the quarantine table."""
-    return _readings(spark, base)
+    """A batch ingest: writes the readings by topic and day, the quarantine
+    table and the counts per reject reason; returns the readings as written."""
+    m, path = _messages(spark, base), scratch_path(spark, "ingest")
+    run_ingest(m, f"{path}/readings", f"{path}/quarantine").write.parquet(f"{path}/outcomes")
+    return spark.read.schema(tables.READINGS_SCHEMA).parquet(f"{path}/readings").select(*decode.READING_COLUMNS)
 
 
 def rejects_by_reason(spark, base):
@@ -60,8 +71,10 @@ def rejects_by_reason(spark, base):
 
 
 def encode_messages(spark, base):
-    """Readings encoded back into broker records of their kind's topic."""
-    return encode.encode_messages(_readings(spark, base))
+    """Readings published to files as broker records of their kind's topic."""
+    records, path = encode.encode_messages(_readings(spark, base)), scratch_path(spark, "published")
+    publish_to_files(records, path)
+    return spark.read.schema(tables.MESSAGES_SCHEMA).parquet(path).select(*tables.MESSAGES_SCHEMA.names)
 
 
 # Per-reading operators
@@ -220,20 +233,24 @@ def series_catalog(spark, base):
 
 
 def building_series_job(spark, base):
-    """The whole batch job: all 25 series per site after last-write-wins."""
-    m = _messages(spark, base)
-    return series_job.building_series_job(m, tables.catalog(spark, base))
+    """The whole batch job: writes the series store, the late water and the
+    quarantined records; returns all 25 series per site as stored."""
+    m, path = _messages(spark, base), scratch_path(spark, "series_job")
+    series_job.run_building_series_job(m, tables.catalog(spark, base), f"{path}/store", path, version=1)
+    return store.read_log(spark, f"{path}/store").drop("version")
 
 
 def raw_archive(spark, base):
-    """Every catalogued device and meter reading in the raw layer, late ones included."""
-    m = _messages(spark, base)
-    return store.raw_archive(decode.decoded_readings(m), tables.catalog(spark, base))
+    """Every catalogued device and meter reading, late ones included, as
+    written to the raw layer by day."""
+    m, path = _messages(spark, base), scratch_path(spark, "raw_archive")
+    store.write_versioned(store.raw_archive(decode.decoded_readings(m), tables.catalog(spark, base)), path, version=1)
+    return store.read_log(spark, path).drop("version")
 
 
 def point_projection(spark, base):
     """The job's points addressed by their series path."""
-    return cat.project_points(building_series_job(spark, base), tables.catalog(spark, base))
+    return cat.project_points(_points(spark, base), tables.catalog(spark, base))
 
 
 def store_compaction(spark, base):
@@ -243,18 +260,20 @@ def store_compaction(spark, base):
 
 
 def series_upsert(spark, base):
-    """The stored points merged with the job's new points; new points replace old ones."""
-    return store.upsert(store_compaction(spark, base), building_series_job(spark, base))
+    """The series store after the job's new points were written above its
+    newest version; they replace old ones."""
+    new = _points(spark, base)
+    return store.upsert(tables.stored_points(spark, base), new, scratch_path(spark, "series_store"))
 
 
 def store_revision_audit(spark, base):
     """Stored points whose value the new run changes, old and new."""
-    return store.revision_audit(store_compaction(spark, base), building_series_job(spark, base))
+    return store.revision_audit(store_compaction(spark, base), _points(spark, base))
 
 
 def series_coverage(spark, base):
     """Points per site in each configured series, 0 where a site has none."""
-    return reports.series_coverage(building_series_job(spark, base), tables.catalog(spark, base))
+    return reports.series_coverage(_points(spark, base), tables.catalog(spark, base))
 
 
 # Data quality
@@ -281,7 +300,7 @@ def sensor_inventory(spark, base):
 
 def unknown_devices(spark, base):
     """Readings of device names that no configured series archives."""
-    return quality.unknown_devices(_readings(spark, base, ["electrical", "hvac", "thermo"]))
+    return quality.unknown_devices(_readings(spark, base, ["electrical", "hvac", "thermo"]), tables.catalog(spark, base))
 
 
 def site_message_volume(spark, base):
@@ -356,8 +375,12 @@ def capture_lateness_counts(spark, base):
 
 
 def capture_replay_job(spark, base):
-    """Captured files replayed through decoding, lateness and daily sums."""
-    return capture.capture_replay(_lines(spark, base))
+    """Captured files replayed through decoding, lateness and daily sums;
+    writes the sums and the number of rejected lines per file, returns the sums."""
+    lines, path = _lines(spark, base), scratch_path(spark, "capture_replay")
+    capture.capture_reject_counts(lines).write.parquet(f"{path}/rejected")
+    capture.capture_replay(lines).write.parquet(f"{path}/daily")
+    return spark.read.parquet(f"{path}/daily")
 
 
 # Forecasts and anomalies

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
 from meterflow.operators import meters, rollups, store
+from meterflow.operators.decode import rejects
 from meterflow.operators.lateness import BLOCK_SIZE, Tagged, materialize, tag_messages
 
 DAILY_SERIES = ("daily_sum", "daily_mean", "daily_motion", "daily_water", "energy_leak", "water_leak")
@@ -73,13 +74,13 @@ def building_series_job(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def run_building_series_job(messages: DataFrame, catalog: DataFrame, store_path: str,
-                            late_path: str, rejects_path: str, version: int) -> None:
-    """Run the batch job and write its outputs: the series store (versioned,
-    partitioned by layer and day), the late-water side output and the
-    quarantine table. Re-running with the same version replaces the same
-    partitions, so the store ends unchanged."""
-    from meterflow.operators.decode import rejects
+                            run_dir: str, version: int) -> None:
+    """Run the batch job and write its outputs: the points to the series store
+    (versioned, partitioned by layer and day); the late-water side output and
+    the quarantined records to ``late_water`` and ``rejects`` in ``run_dir``, a
+    new folder for each run. Running again with the same version leaves the
+    store's contents unchanged."""
     out = series_points(messages, catalog)
     store.write_versioned(out.points, store_path, version)
-    out.late_water.write.mode("overwrite").parquet(late_path)
-    rejects(messages).write.mode("overwrite").partitionBy("topic").parquet(rejects_path)
+    out.late_water.write.parquet(f"{run_dir}/late_water")
+    rejects(messages).write.partitionBy("topic").parquet(f"{run_dir}/rejects")

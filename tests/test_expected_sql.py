@@ -2,8 +2,9 @@
 
 import pytest
 
+import compare
 from sample_tables import tables
-from meterflow.plans import compare, queries, expected_sql
+from meterflow.plans import queries, expected_sql
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])

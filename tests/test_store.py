@@ -22,12 +22,14 @@ def test_compaction_newest_version_then_larger_value(spark):
     assert got == {("processed", 5.0), ("raw", 2.0)}
 
 
-def test_upsert_replaces_and_is_idempotent(spark):
-    cur = spark.createDataFrame([("s", "processed", "water", "W1", T0, 1.0),
-                                 ("s", "processed", "water", "Wtot", T0, 7.0)], POINTS_SCHEMA)
+def test_upsert_replaces_and_is_idempotent(spark, scratch):
+    cur = spark.createDataFrame([("s", "processed", "water", "W1", T0, 9.0, 41),
+                                 ("s", "processed", "water", "Wtot", T0, 7.0, 3)], STORED_POINTS_SCHEMA)
     new = spark.createDataFrame([("s", "processed", "water", "W1", T0, 2.0)], POINTS_SCHEMA)
-    once = store.upsert(cur, new)
-    twice = store.upsert(once, new)
+    once = store.upsert(cur, new, f"{scratch}/store")
+    written = store.read_log(spark, f"{scratch}/store")
+    assert [r["version"] for r in written.collect()] == [42]
+    twice = store.upsert(cur.unionByName(written), new, f"{scratch}/again")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {r["name"]: r["value"] for r in once.collect()} == {"W1": 2.0, "Wtot": 7.0}
 
