@@ -304,9 +304,9 @@ def _set_groups(docs: DataFrame, sets: DataFrame, rule: Similarity) -> tuple[Dat
     return groups, connected_components(late)
 
 
-def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, row (hash of its text), n_shingles, component_id
-    (the smallest doc_id that links reach, its own included)."""
+def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document: doc_id, row, size, group (one of the sets that links reach,
+    the same for all of them; null if the document has no words)."""
     rule, spark = Similarity(words, percent), docs.sparkSession
     path = scratch_path(spark, "document_sets")
     _sets(docs, rule).write.parquet(path)
@@ -314,6 +314,13 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     placed = sets.withColumnRenamed("set", "group")
     for groups in _set_groups(docs, sets.where("set is not null"), rule):
         placed = placed.join(groups, placed["group"] == groups["node"], "left").select("doc_id", "row", "size", F.coalesce("component", "group").alias("group"))
+    return placed
+
+
+def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: doc_id, row (hash of its text), n_shingles, component_id
+    (the smallest doc_id that links reach, its own included)."""
+    placed = _placed(docs, words, percent)
     least = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "group", "left").select(
         "doc_id", "row", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -321,11 +328,12 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the
-    smallest doc_id. Documents without words have no copies and stay."""
+    smallest doc_id. Documents without words have no copies and stay. Ids don't
+    make a group: different texts stay if they share an id or have none."""
     path = scratch_path(docs.sparkSession, "kept_documents")
-    found = group_similar(docs, words, percent)
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("d")).select("d.*")
-    first.unionByName(found.where("n_shingles = 0").select("doc_id", "row")).write.parquet(path)
+    found = _placed(docs, words, percent)
+    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("d")).select("d.*")
+    first.unionByName(found.where("group is null").select("doc_id", "row")).write.parquet(path)
     kept = docs.sparkSession.read.parquet(path).distinct().select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_d"), F.col("doc_id").alias("_id"), row_key().alias("_row"))
     rows = rows.alias("r").join(kept.alias("k"), F.expr("r._row = k._row and r._id <=> k._id"), "left_semi").dropDuplicates(["_id", "_row"])
