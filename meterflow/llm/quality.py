@@ -49,10 +49,18 @@ class TextStats:
     def n_symbols(self) -> int:
         return sum(map(self.text.count, SYMBOLS))
 
+    @cached_property
+    def lines(self) -> list[str]:
+        return [x for x in self.text.split("\n") if x.strip(SPACES)]
+
     @cached_property
     def n_dup_lines(self) -> int:
-        lines = [x for x in self.text.split("\n") if x.strip(SPACES)]
-        return len(lines) - len(set(lines))
+        return len(self.lines) - len(set(self.lines))
+
+    @cached_property
+    def dup_line_chars(self) -> int:
+        """Characters of the lines that occur earlier in the text."""
+        return sum(map(len, self.lines)) - sum(map(len, set(self.lines)))
 
     @cached_property
     def n_repeat_words(self) -> int:
@@ -100,7 +108,8 @@ def _odd_word_length(t: TextStats) -> bool:
 
 
 def _repeated_lines(t: TextStats) -> bool:
-    return 10 * t.n_dup_lines > 3 * (t.text.count("\n") + 1)
+    # By characters, so that a short line said twice can't reject a long text.
+    return 10 * t.dup_line_chars > 3 * sum(map(len, t.lines))
 
 
 def _shouting(t: TextStats) -> bool:
