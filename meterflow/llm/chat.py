@@ -3,15 +3,18 @@
 A conversation becomes one or more windows of whole turns. Prefix sums of the
 turns' tokens choose the spans: turns that start in the same stretch of the
 running total go together, and a turn longer than a stretch stands alone. Each
-window repeats the system turn and, from its predecessor, the last few turns as
-history. Repeated turns are context only: the loss mask covers every assistant
+window repeats the system turn, whatever its length, and, from its predecessor,
+the last few turns as history. The longer the system turn, the shorter the
+stretches. Repeated turns are context only: the loss mask covers every assistant
 text exactly once.
 
 The template writes a turn as ``[INST]role[/INST]text</s>``. Control strings
 inside roles and texts get a ``~`` after their first character, and strings
 that already look so get one more, which reading back removes again.
 
-A window with no turn of its own above the stretch stays within the budget.
+A window with no turn of its own above the stretch stays within the budget. A
+system turn that leaves no room for others takes its windows above it; they then
+hold as many other turns as without it, so that it is not repeated for each one.
 Turn texts are never cut.
 
 Defined results: null roles and texts are empty; rows that repeat a turn are
@@ -46,23 +49,28 @@ def _spans(turns: DataFrame, budget: int) -> DataFrame:
     whole = Window.partitionBy("conv_id")
     order = whole.orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, -1)
-    # Half of what is left when history and the longest repeated system turn are in.
-    stretch = (budget - HISTORY_TOKENS - budget // 4) // 2
     turns = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.withColumn("tokens", F.ceil(F.length("text") / CHARS_PER_TOKEN) + TURN_TOKENS)
-    turns = turns.withColumns({"pos": F.row_number().over(order), "before": F.coalesce(F.sum("tokens").over(so_far), F.lit(0))})
-    alone = F.col("tokens") > stretch
-    cell = F.floor(F.col("before") / stretch)
+    turns = turns.withColumns({"pos": F.row_number().over(order), "system": (F.row_number().over(order) == 1) & (F.col("role") == "system")})
+    turns = turns.withColumns({
+        "system_tokens": F.coalesce(F.max(F.when(F.col("system"), F.col("tokens"))).over(whole), F.lit(0)),
+        "tokens": F.when(F.col("system"), 0).otherwise(F.col("tokens"))})
+    turns = turns.withColumn("before", F.coalesce(F.sum("tokens").over(so_far), F.lit(0)))
+    # Half of what is left when history and the system turn are in.
+    room = budget - HISTORY_TOKENS
+    left = F.floor((room - F.col("system_tokens")) / 2)
+    turns = turns.withColumn("stretch", F.when(left >= TURN_TOKENS, left).otherwise(room // 2))
+    alone = F.col("tokens") > F.col("stretch")
+    cell = F.floor(F.col("before") / F.col("stretch"))
     starts = (F.col("pos") == 1) | alone | F.lag(alone).over(order) | (cell != F.lag(cell).over(order))
     turns = turns.withColumn("starts", starts.cast("int"))
     turns = turns.withColumn("span", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     turns = turns.withColumn("spans", F.max("span").over(whole))
     after = Window.partitionBy("conv_id", "span").orderBy("pos").rowsBetween(0, Window.unboundedFollowing)
     turns = turns.withColumns({"left": F.count("pos").over(after), "left_tokens": F.sum("tokens").over(after)})
-    system = (F.col("pos") == 1) & (F.col("role") == "system") & (F.col("tokens") <= budget // 4)
     recent = (F.col("left") <= HISTORY_TURNS) & (F.col("left_tokens") <= HISTORY_TOKENS) & (F.col("span") < F.col("spans"))
-    shown = F.when(system, F.sequence("span", "spans")).when(recent, F.array("span", F.col("span") + 1)).otherwise(F.array("span"))
+    shown = F.when(F.col("system"), F.sequence("span", "spans")).when(recent, F.array("span", F.col("span") + 1)).otherwise(F.array("span"))
     return turns.select("conv_id", "pos", "role", "text", "span", F.explode(shown).alias("window"))
 
 

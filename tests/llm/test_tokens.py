@@ -82,3 +82,15 @@ def test_chat_windows_read_back(spark):
     assert [t for w in windows for t in w["targets"]] == [t for r, t in said if r == "assistant"]
     assert all("be brief" in r["formatted"] for r in formatted.collect())
     assert chat.format_conversations(turns.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("system_words", [500, 3000])
+def test_long_system_turn_is_in_every_window(spark, system_words):
+    # Made-up turns.
+    system = "rule " * system_words
+    said = [("system", system)] + [(("user", "assistant")[i % 2], f"turn {i} " + "w " * 200) for i in range(40)]
+    turns = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(said)], "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(turns).collect()
+    assert 2 < len(windows) < 20 and all(system in r["formatted"] for r in windows)
+    if system_words == 500:
+        assert all(len(r["formatted"]) <= chat.BUDGET_TOKENS * chat.CHARS_PER_TOKEN for r in windows)
