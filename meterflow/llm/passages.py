@@ -12,6 +12,11 @@ there. A hash with very many segments is worked through
 piece by piece, and only segments that brought something new are carried on, so
 memory follows distinct text and not the number of copies.
 
+Around a passage that many documents share, the segments differ in each of them.
+A hash with more than ``MANY`` different segments is therefore split into single
+strings, each filed under a 64-bit hash of all its bytes. They spread over tasks,
+travel without text and need no suffix array.
+
 Defined results: null equals empty; a document is its doc_id and text, so rows
 that repeat both are one document and have equal results; a null doc_id comes
 first; documents shorter than ``LENGTH`` stay as they are; other columns are
@@ -22,9 +27,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, decompress
@@ -37,18 +44,34 @@ from meterflow.session import scratch_path
 LENGTH = 100
 GRAM = 32
 SHARD_BYTES = 1 << 20
+#: Different segments under one hash that are compared as they are.
+MANY = 1000
 
 
-def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last start of successive strings filed under one hash,
-    and whether its gram occurs again in the text."""
-    if len(text) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
+def _grams(text: bytes) -> np.ndarray:
+    """A hash of the gram at every start."""
     grams = mix(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1))
     width = 1
     while width < GRAM:
         grams = grams[:-width] * np.uint64(0x9E3779B97F4A7C15) + (grams[width:] ^ grams[width:] >> np.uint64(32))
         width *= 2
+    return grams
+
+
+def _strings(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the full strings at ``starts``, from the grams that cover them."""
+    out = np.zeros(len(starts), np.uint64)
+    for step in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + grams[starts + step])
+    return out
+
+
+def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and last start of successive strings filed under one hash,
+    whether its gram occurs again in the text, and a hash of the segment's text."""
+    if len(text) < LENGTH:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool), np.zeros(0, np.int64))
+    grams = _grams(text)
     least, span, wanted = mix(grams), 1, LENGTH - GRAM + 1
     ordered = np.sort(least)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
@@ -57,7 +80,20 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[:-step], least[step:])
         span += step
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[first].view(np.int64), first, np.append(first[1:], len(least)) - 1, np.isin(least[first], repeated)
+    last = np.append(first[1:], len(least)) - 1
+    body = mix(_strings(grams, first) + mix(_strings(grams, last) + (last - first).astype(np.uint64))).view(np.int64)
+    for i in np.flatnonzero(last - first > LENGTH).tolist():  # the strings at both ends leave out its middle
+        body[i] = int.from_bytes(blake2b(text[first[i] : last[i] + LENGTH], digest_size=8).digest(), "little", signed=True)
+    return least[first].view(np.int64), first, last, np.isin(least[first], repeated), body
+
+
+def single_strings(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first start of every different string in a segment, and for
+    every start whether its string starts earlier in the segment."""
+    hashes, first = np.unique(_strings(_grams(text), np.arange(len(text) - LENGTH + 1)), return_index=True)
+    again = np.ones(len(text) - LENGTH + 1, bool)
+    again[first] = False
+    return hashes.view(np.int64), first, again
 
 
 def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
@@ -99,7 +135,9 @@ def packed(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _shared_segments(docs: DataFrame) -> DataFrame:
-    """Segments that may hold repeated strings: hash, id, row, start, text."""
+    """Segments and single strings that may be repeated: hash, again, id, row,
+    first, length, text. The text of a single string is empty, as its hash tells
+    it; a null text stands for bytes that are known to be repeated."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -110,23 +148,35 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([x[0] for x in found])), batch.column("id").take(pa.array(rows)), batch.column("row").take(pa.array(rows)),
                      *(pa.array(np.concatenate([x[i] for x in found]).astype(np.int32)) for i in (1, 2)),
-                     pa.array(np.concatenate([x[3] for x in found]))], ["hash", "id", "row", "first", "last", "again"])
+                     *(pa.array(np.concatenate([x[i] for x in found])) for i in (3, 4))], ["hash", "id", "row", "first", "last", "again", "body"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, parts = decompress(batch.column("packed")[i].as_py()), batch.column("parts")[i].as_py()
+                text, rows = decompress(batch.column("packed")[i].as_py()), []
+                for p in batch.column("parts")[i].as_py():
+                    at, piece = p["first"], text[p["first"] : p["last"] + LENGTH]
+                    if not p["many"]:
+                        rows.append((p["hash"], p["again"], at, len(piece), piece))
+                    elif p["copy"]:
+                        rows.append((p["body"] ^ at, False, at, len(piece), None))
+                    else:
+                        hashes, first, again = single_strings(piece)
+                        rows += [(h, False, at + f, LENGTH, b"") for h, f in zip(hashes.tolist(), first.tolist())]
+                        rows += [(p["body"] ^ x, False, x, y - x, None) for x, y in _covered(again, at)]
+                key, again, first, length, texts = zip(*rows)
+                same = lambda name: pa.array([batch.column(name)[i].as_py()] * len(rows), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["hash"] for p in parts], pa.int64()), pa.array([p["again"] for p in parts], pa.bool_()), pa.array([batch.column("id")[i].as_py()] * len(parts), pa.int64()),
-                     pa.array([batch.column("row")[i].as_py()] * len(parts), pa.int64()), pa.array([p["first"] for p in parts], pa.int32()),
-                     pa.array([text[p["first"] : p["last"] + LENGTH] for p in parts], pa.binary())], ["hash", "again", "id", "row", "first", "text"])
+                    [pa.array(key, pa.int64()), pa.array(again, pa.bool_()), same("id"), same("row"), pa.array(first, pa.int32()), pa.array(length, pa.int32()),
+                     pa.array(texts, pa.binary())], ["hash", "again", "id", "row", "first", "length", "text"])
 
-    found = docs.mapInArrow(cut, "hash long, id long, row long, first int, last int, again boolean")
+    found = docs.mapInArrow(cut, "hash long, id long, row long, first int, last int, again boolean, body long")
     counted = found.repartition("hash").selectExpr("*", "count(*) over (partition by hash) n")
-    shared = counted.where("n > 1 or again")
-    parts = shared.groupBy("id", "row").agg(F.collect_set(F.struct("hash", "first", "last", "again")).alias("parts"))
+    shared = counted.where("n > 1 or again").selectExpr("*", "rank() over (partition by hash, body order by id, row, first) > 1 copy")
+    shared = shared.selectExpr("*", f"count_if(not copy) over (partition by hash) > {MANY} many")
+    parts = shared.groupBy("id", "row").agg(F.collect_set(F.struct("hash", "first", "last", "again", "body", "copy", "many")).alias("parts"))
     texts = packed(docs).join(parts, ["id", "row"]).dropDuplicates(["id", "row"])
-    return texts.mapInArrow(read, "hash long, again boolean, id long, row long, first int, text binary")
+    return texts.mapInArrow(read, "hash long, again boolean, id long, row long, first int, length int, text binary")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -141,14 +191,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             nonlocal carried
             rows, first, texts = carried + waiting, {}, Counter()
             for i, row in enumerate(rows):
-                if first.setdefault((row[0], row[5]), i) == i:
+                if first.setdefault((row[0], row[6]), i) == i:
                     texts[row[0]] += 1
             unsure = [i for (key, _), i in first.items() if texts[key] > 1 or rows[i][1]]
-            again = dict(zip(unsure, repeated_starts([rows[i][5] for i in unsure]))) if unsure else {}
+            again = dict(zip(unsure, repeated_starts([rows[i][6] for i in unsure]))) if unsure else {}
             runs, fresh, last = [], [r for r in carried if r[0] == waiting[-1][0]], waiting[-1][0]
-            for i, (key, _, doc, row, at, text) in enumerate(rows[len(carried):], len(carried)):
+            for i, (key, _, doc, row, at, length, text) in enumerate(rows[len(carried):], len(carried)):
                 if first[key, text] != i:
-                    runs.append((doc, row, at, at + len(text)))
+                    runs.append((doc, row, at, at + length))
                     continue
                 if i in again:
                     runs += [(doc, row, a, b) for a, b in _covered(again[i], at)]
@@ -159,9 +209,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "row", "first", "last"])
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            known = batch.filter(pc.is_null(batch.column("text")))
+            if known.num_rows:
+                first = known.column("first").cast(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [known.column("id"), known.column("row"), first, pc.add(first, known.column("length").cast(pa.int64()))], ["id", "row", "first", "last"])
+            for row in zip(*(c.to_pylist() for c in batch.filter(pc.is_valid(batch.column("text"))).columns)):
                 waiting.append(row)
-                held += len(row[5])
+                held += len(row[6]) or LENGTH
                 if held >= SHARD_BYTES:
                     yield settle()
                     waiting, held = [], 0
