@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe_model, lines, packing, passages, personal, quality, similar, token_files
-from meterflow.llm.tables import read_documents
+from meterflow.llm import bpe_model, lines, main_text, packing, passages, personal, quality, ranked_search, similar, token_files
+from meterflow.llm.tables import read_benchmark, read_documents, read_pages
 from meterflow.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -79,3 +79,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     of what is left."""
     left = passages.remove_repeated_passages(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.rank_documents(read_documents(spark, tables_dir), read_benchmark(spark, tables_dir), top=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract_main_text(read_pages(spark, tables_dir)).withColumn("n_chars", F.length("text").cast("long"))

@@ -16,6 +16,16 @@ def read_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/conversations.parquet")
 
 
+def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``benchmark`` table: item_id and text."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+
+
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``pages`` table: page_id, url and html."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+
+
 def row_key() -> Column:
     """Tells rows that share a doc_id apart by their text."""
     return F.xxhash64(F.col("text"))
