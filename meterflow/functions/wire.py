@@ -102,7 +102,7 @@ def topic_kind(topic: Column) -> Column:
 def number_text(value: Column) -> Column:
     """A value as the producer prints it: rounded to 4 places, plain notation,
     trailing zeros and a trailing point removed (57.0 gives ``57``)."""
-    fixed = value.cast("decimal(38,4)").cast("string")
+    fixed = F.coalesce(value.try_cast("decimal(38,4)").cast("string"), F.format_string("%.4f", value))
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
 

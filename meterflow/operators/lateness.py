@@ -43,7 +43,8 @@ class Scanned:
 
 
 def block_of(seq: Column, block_size: int = BLOCK_SIZE) -> Column:
-    return F.floor(seq / F.lit(block_size)).cast("long")
+    """The block of a position. Never null, so that joins on it add no filter."""
+    return F.coalesce(F.floor(seq / F.lit(block_size)).cast("long"), F.lit(0))
 
 
 def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
@@ -58,13 +59,16 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
     if "_blk" in readings.columns:
         r = readings
     else:
-        r = readings.withColumn("_blk", block_of(F.col("seq"), block_size)).repartition("site", "topic", "_blk")
+        r = readings.withColumns({"_blk": block_of(F.col("seq"), block_size), "topic": F.coalesce("topic", F.lit(""))})
+        r = r.repartition("site", "topic", "_blk")
         if dedupe:
-            r = r.dropDuplicates(["site", "topic", "_blk", "partition", "seq"])
+            r = r.distinct()
 
     order = F.struct("seq", "partition")
+    # Counting keeps the removal of copies in the summary's plan. Without it Spark
+    # would drop that step there, and the two branches couldn't share one shuffle.
     blocks = r.groupBy("site", "topic", "_blk").agg(
-        F.max("ts").alias("_bmax"),
+        F.when(F.count("*") > 0, F.max("ts")).alias("_bmax"),
         F.max_by("value", order).alias("_blast"),
         F.max(order).alias("_bpos"),
     )
@@ -106,7 +110,7 @@ def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
     """
     from meterflow.operators import decode
 
-    k = decode.keyed_records(messages, kinds).withColumn("_blk", block_of(F.col("offset"), block_size))
+    k = decode.keyed_records(messages, kinds).withColumns({"_blk": block_of(F.col("offset"), block_size), "kind": F.coalesce("kind", F.lit(""))})
     k = k.repartition("site", "kind", "_blk").distinct()
     d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
     return tag_lateness(d, window, allowance, block_size)
@@ -144,12 +148,16 @@ def tag_lateness(readings: DataFrame, window: str | int = "1 day", allowance: st
 
 
 def materialize(tagged: Tagged) -> Tagged:
-    """Write the tagged readings to the checkpoint folder once, for jobs that
-    derive many outputs from them; the horizons are recomputed from the
-    written rows, which is a cheap partial aggregation."""
-    from meterflow.session import cut_lineage
-
-    rows = cut_lineage(tagged.rows)
+    """Write the tagged readings once, by topic, to the checkpoint folder, for
+    jobs that derive several outputs from them. Each output then reads its own
+    topics and columns. The horizons are recomputed from the written rows, which
+    is a cheap partial aggregation."""
+    from meterflow.session import scratch_path
+
+    spark = tagged.rows.sparkSession
+    path, schema = scratch_path(spark, "tagged"), tagged.rows.schema
+    tagged.rows.write.partitionBy("topic").parquet(path)
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
     order = F.struct("seq", "partition")
     horizons = rows.groupBy("site", "topic").agg(
         F.max("ts").alias("horizon"), F.max_by("value", order).alias("last_value"),

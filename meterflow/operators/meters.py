@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.exact import exact, exact_difference, exact_sum
+from meterflow.functions.exact import exact_difference, exact_sum
 from meterflow.functions.timecols import DAY, floor_time, shift
 from meterflow.operators.lateness import ON_TIME, Scanned, Tagged, closed_flag
 from meterflow.operators.rollups import daily_water
@@ -67,22 +67,21 @@ def energy_balance(tagged: Tagged) -> DataFrame:
     use = meter_daily_use(meter_diff(tagged)).where(F.col("name") == "Ediff")
     devices = tagged.rows.where(F.col("topic").isin("electrical", "hvac") & (F.col("lateness") == ON_TIME))
     dev = devices.groupBy("site", floor_time(F.col("ts")).alias("day")).agg(
-        F.sum(exact("value")).alias("_dev"))
+        exact_sum("value").alias("_dev"))
     return _balance(use.join(dev, ["site", "day"], "left"), tagged, "totalenergy", "Ebalance")
 
 
 def water_balance(tagged: Tagged) -> DataFrame:
     """Metered water of day D minus the day's revised water use."""
     use = meter_daily_use(meter_diff(tagged)).where(F.col("name") == "Wdiff")
-    water = daily_water(tagged).select("site", "day", F.col("value").cast("decimal(38,10)").alias("_dev"))
+    water = daily_water(tagged).select("site", "day", F.col("value").alias("_dev"))
     return _balance(use.join(water, ["site", "day"], "left"), tagged, "totalwater", "Wbalance")
 
 
 def _balance(joined: DataFrame, tagged: Tagged, topic: str, name: str) -> DataFrame:
     h = tagged.horizons.where(F.col("topic") == topic).select("site", "horizon")
-    value = (exact("value") - F.coalesce(F.col("_dev"), F.lit(0))).cast("double")
     return joined.join(h, "site", "left").select(
-        "site", F.lit(name).alias("name"), "day", value.alias("value"),
+        "site", F.lit(name).alias("name"), "day", exact_difference("value", "_dev").alias("value"),
         closed_flag(F.col("day"), F.col("horizon"), 2 * DAY).alias("is_closed"))
 
 

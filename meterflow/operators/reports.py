@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.exact import exact
+from meterflow.functions.exact import exact_mean, exact_sum
 from meterflow.functions.timecols import floor_time
 from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged
 from meterflow.operators.rollups import ENERGY_DEVICES, THERMOMETERS, device_filter
@@ -23,21 +23,20 @@ def site_daily_report(tagged: Tagged) -> DataFrame:
     temp = device_filter(THERMOMETERS) & on_time
     motion = (F.col("topic") == "motion") & on_time
     rows = tagged.rows.where(energy | water | temp | motion).select(
-        "site", floor_time(F.col("ts")).alias("day"), exact("value").alias("v"),
+        "site", floor_time(F.col("ts")).alias("day"), "value",
         energy.alias("_e"), water.alias("_w"), temp.alias("_t"), motion.alias("_m"))
     return rows.groupBy("site", "day").agg(
-        F.sum(F.when(F.col("_e"), F.col("v"))).cast("double").alias("energy"),
-        F.sum(F.when(F.col("_w"), F.col("v"))).cast("double").alias("water"),
-        (F.sum(F.when(F.col("_t"), F.col("v"))).cast("double") /
-         F.count(F.when(F.col("_t"), 1))).alias("temperature"),
-        F.sum(F.when(F.col("_m"), F.col("v"))).cast("double").alias("motion"))
+        exact_sum(F.when(F.col("_e"), F.col("value"))).alias("energy"),
+        exact_sum(F.when(F.col("_w"), F.col("value"))).alias("water"),
+        exact_mean(F.when(F.col("_t"), F.col("value"))).alias("temperature"),
+        exact_sum(F.when(F.col("_m"), F.col("value"))).alias("motion"))
 
 
 def fleet_daily_totals(report: DataFrame) -> DataFrame:
     """Daily energy and water over all sites, and the number of reporting sites."""
     return report.groupBy("day").agg(
-        F.sum(exact("energy")).cast("double").alias("energy"),
-        F.sum(exact("water")).cast("double").alias("water"),
+        exact_sum("energy").alias("energy"),
+        exact_sum("water").alias("water"),
         F.count("*").alias("sites"))
 
 

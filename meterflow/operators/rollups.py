@@ -8,10 +8,12 @@ their start in UTC.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.exact import exact, exact_mean, exact_sum
+from meterflow.functions.exact import exact_sum, merged_state, negated_state, state_sum, sum_state
 from meterflow.functions.timecols import floor_time
 from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged, closed_flag, horizon_over
 
@@ -33,76 +35,99 @@ def counted(lateness: tuple[str, ...] = (ON_TIME,)) -> Column:
     return F.col("lateness").isin(list(lateness))
 
 
-def _close_by_topic(agg: DataFrame, tagged: Tagged) -> DataFrame:
-    h = tagged.horizons.select("site", "topic", "horizon")
+@dataclass
+class DailyTotals:
+    """Mergeable sums of readings per site, topic, name, day and lateness class
+    (column ``total``), and the ``horizons`` that close days. All daily series
+    follow from them, so a stream keeps these instead of its readings."""
+
+    rows: DataFrame
+    horizons: DataFrame
+
+
+TOTALS_KEY = ["site", "topic", "name", "day", "lateness"]
+
+
+def daily_totals(tagged: Tagged | DailyTotals) -> DailyTotals:
+    """The totals of tagged readings; totals themselves pass through."""
+    if isinstance(tagged, DailyTotals):
+        return tagged
+    rows = tagged.rows.groupBy("site", "topic", "name", floor_time(F.col("ts")).alias("day"), "lateness").agg(
+        sum_state("value").alias("total"))
+    return DailyTotals(rows, tagged.horizons)
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per key from the totals of several batches."""
+    return totals.groupBy(*TOTALS_KEY).agg(merged_state("total").alias("total"))
+
+
+def _close_by_topic(agg: DataFrame, horizons: DataFrame) -> DataFrame:
+    h = horizons.select("site", "topic", "horizon")
     return agg.join(h, ["site", "topic"], "left").select(
         "site", "name", "day", "value", closed_flag(F.col("day"), F.col("horizon")).alias("is_closed"))
 
 
-def _close_over(agg: DataFrame, tagged: Tagged, topics: list[str]) -> DataFrame:
-    h = horizon_over(tagged.horizons, topics)
-    return agg.join(h, "site", "left").select(
+def _close_over(agg: DataFrame, horizons: DataFrame, topics: list[str]) -> DataFrame:
+    return agg.join(horizon_over(horizons, topics), "site", "left").select(
         "site", "name", "day", "value", closed_flag(F.col("day"), F.col("horizon")).alias("is_closed"))
 
 
-def device_rollup(tagged: Tagged, devices: dict[str, tuple[str, ...]], agg: str = "sum") -> DataFrame:
+def device_rollup(tagged: Tagged | DailyTotals, devices: dict[str, tuple[str, ...]], agg: str = "sum") -> DataFrame:
     """Per (site, device, day): sum or mean of on-time readings."""
-    fn = exact_sum if agg == "sum" else exact_mean
-    rows = tagged.rows.where(device_filter(devices) & counted())
-    a = rows.groupBy("site", "topic", "name", floor_time(F.col("ts")).alias("day")).agg(
-        fn("value").alias("value"))
-    return _close_by_topic(a, tagged)
+    t = daily_totals(tagged)
+    value = state_sum("total") if agg == "sum" else state_sum("total") / F.col("total.n")
+    a = t.rows.where(device_filter(devices) & counted()).select("site", "topic", "name", "day", value.alias("value"))
+    return _close_by_topic(a, t.horizons)
 
 
-def daily_sum(tagged: Tagged) -> DataFrame:
+def daily_sum(tagged: Tagged | DailyTotals) -> DataFrame:
     """Daily energy use of MiAC1, MiAC2 (electrical) and HVAC1, HVAC2 (hvac)."""
     return device_rollup(tagged, ENERGY_DEVICES, "sum")
 
 
-def daily_mean(tagged: Tagged) -> DataFrame:
+def daily_mean(tagged: Tagged | DailyTotals) -> DataFrame:
     """Daily unweighted mean temperature of TH1 and TH2 (thermo)."""
     return device_rollup(tagged, THERMOMETERS, "mean")
 
 
-def topic_rollup(tagged: Tagged, topic: str, name: str,
+def topic_rollup(tagged: Tagged | DailyTotals, topic: str, name: str,
                  lateness: tuple[str, ...] = (ON_TIME,)) -> DataFrame:
     """Per (site, day): sum over a whole topic whatever the readings' names."""
-    rows = tagged.rows.where((F.col("topic") == topic) & counted(lateness))
-    a = rows.groupBy("site", "topic", floor_time(F.col("ts")).alias("day")).agg(
-        exact_sum("value").alias("value")).withColumn("name", F.lit(name))
-    return _close_by_topic(a, tagged)
+    t = daily_totals(tagged)
+    a = t.rows.where((F.col("topic") == topic) & counted(lateness)).groupBy("site", "topic", "day").agg(
+        merged_state("total").alias("total"))
+    return _close_by_topic(a.select("site", "topic", "day", F.lit(name).alias("name"), state_sum("total").alias("value")), t.horizons)
 
 
-def daily_motion(tagged: Tagged) -> DataFrame:
+def daily_motion(tagged: Tagged | DailyTotals) -> DataFrame:
     """Daily count of motion events: the sum of the motion topic (each is 1)."""
     return topic_rollup(tagged, "motion", "Mov1")
 
 
-def daily_water(tagged: Tagged) -> DataFrame:
+def daily_water(tagged: Tagged | DailyTotals) -> DataFrame:
     """Daily water use, revised by tolerably late readings; too-late ones are
     left to the late-data output."""
     return topic_rollup(tagged, "water", "W1", (ON_TIME, LATE_OK))
 
 
-def signed_daily(tagged: Tagged, plus: str, minus: list[str], name: str) -> DataFrame:
+def signed_daily(tagged: Tagged | DailyTotals, plus: str, minus: list[str], name: str) -> DataFrame:
     """Per (site, day): on-time readings of ``plus`` minus those of ``minus``,
-    any name. A bag union of signed readings, summed per day."""
-    topics = [plus, *minus]
-    rows = tagged.rows.where(F.col("topic").isin(topics) & counted())
-    signed = F.when(F.col("topic") == plus, exact("value")).otherwise(-exact("value"))
-    a = rows.groupBy("site", floor_time(F.col("ts")).alias("day")).agg(
-        F.sum(signed).cast("double").alias("value")).withColumn("name", F.lit(name))
-    return _close_over(a, tagged, topics)
+    any name. A bag union of signed totals, summed per day."""
+    t, topics = daily_totals(tagged), [plus, *minus]
+    signed = F.when(F.col("topic") == plus, F.col("total")).otherwise(negated_state("total"))
+    a = t.rows.where(F.col("topic").isin(topics) & counted()).groupBy("site", "day").agg(merged_state(signed).alias("total"))
+    return _close_over(a.select("site", "day", F.lit(name).alias("name"), state_sum("total").alias("value")), t.horizons, topics)
 
 
-def energy_leak(tagged: Tagged) -> DataFrame:
+def energy_leak(tagged: Tagged | DailyTotals) -> DataFrame:
     """Cumulative energy meter readings stamped in the day minus the day's
     electrical and HVAC use. The meter is cumulative, so the figure grows
     without bound; it is kept as the series has always been computed."""
     return signed_daily(tagged, "totalenergy", ["electrical", "hvac"], "Eleak")
 
 
-def water_leak(tagged: Tagged) -> DataFrame:
+def water_leak(tagged: Tagged | DailyTotals) -> DataFrame:
     """Cumulative water meter readings stamped in the day minus the day's
     on-time water use; tolerably late water is not subtracted."""
     return signed_daily(tagged, "totalwater", ["water"], "Wleak")

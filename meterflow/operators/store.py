@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterflow.functions.timecols import floor_time
 from meterflow.operators import catalog as cat
-from meterflow.functions.exact import exact
+from meterflow.functions.exact import added_states, exact_sum, merged_state, state_sum, sum_state
 from meterflow.operators.lateness import BLOCK_SIZE, LATE_OK, ON_TIME, TOO_LATE, Tagged, block_of
 from meterflow.sources.tables import STORED_POINTS_SCHEMA
 
@@ -62,7 +62,7 @@ def waterlate_points(tagged: Tagged) -> DataFrame:
         "site", F.lit("Waterlate").alias("name"), "day", "value")
 
 
-def late_revisions(tagged: Tagged, block_size: int = BLOCK_SIZE) -> DataFrame:
+def late_revisions(tagged: Tagged, block_size: int = BLOCK_SIZE, before: DataFrame | None = None) -> DataFrame:
     """Each revision of a day's water sum caused by a tolerably late reading.
 
     Every on-time reading of a day arrives before its first tolerably late
@@ -71,21 +71,25 @@ def late_revisions(tagged: Tagged, block_size: int = BLOCK_SIZE) -> DataFrame:
     is a two-level prefix scan, like the arrival scan: per-block sums of one
     site-day's late readings are prefix-summed in a small table, and each
     block adds its own running sum, so no task holds a whole site-day.
+
+    ``before`` holds the daily totals of earlier batches, on which the readings
+    of this one build.
     """
     water = tagged.rows.where(F.col("topic") == "water").withColumn("day", floor_time(F.col("ts")))
-    base = water.where(F.col("lateness") == ON_TIME).groupBy("site", "day").agg(
-        F.sum(exact("value")).alias("_base"))
+    base = water.where(F.col("lateness") == ON_TIME).groupBy("site", "day").agg(sum_state("value").alias("_base"))
+    if before is not None:
+        counted = before.where((F.col("topic") == "water") & F.col("lateness").isin(ON_TIME, LATE_OK))
+        base = base.unionByName(counted.select("site", "day", F.col("total").alias("_base"))).groupBy("site", "day").agg(
+            merged_state("_base").alias("_base"))
     late = water.where(F.col("lateness") == LATE_OK).withColumn("_blk", block_of(F.col("seq"), block_size))
-    blocks = late.groupBy("site", "day", "_blk").agg(F.sum(exact("value")).alias("_bsum"))
+    blocks = late.groupBy("site", "day", "_blk").agg(sum_state("value").alias("_bsum"))
     wb = Window.partitionBy("site", "day").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select("site", "day", "_blk", F.sum("_bsum").over(wb).alias("_before"))
+    prefix = blocks.select("site", "day", "_blk", merged_state("_bsum", over=wb).alias("_before"))
     w = Window.partitionBy("site", "day", "_blk").orderBy("seq", "partition").rowsBetween(
         Window.unboundedPreceding, 0)
-    running = late.join(prefix, ["site", "day", "_blk"]).withColumn(
-        "_run", F.coalesce("_before", F.lit(0)) + F.sum(exact("value")).over(w))
+    running = late.join(prefix, ["site", "day", "_blk"]).withColumn("_run", added_states("_before", sum_state("value", over=w)))
     return running.join(base, ["site", "day"], "left").select(
-        "site", F.lit("W1").alias("name"), "day", "partition", "seq",
-        (F.col("_run") + F.coalesce(F.col("_base"), F.lit(0))).cast("double").alias("value"))
+        "site", F.lit("W1").alias("name"), "day", "partition", "seq", state_sum(added_states("_run", "_base")).alias("value"))
 
 
 def water_revision_impact(tagged: Tagged) -> DataFrame:
@@ -93,14 +97,12 @@ def water_revision_impact(tagged: Tagged) -> DataFrame:
     emitted (on-time readings only), the final sum, the number of revisions
     and the change. Shows how much late data moves the daily figures."""
     water = tagged.rows.where((F.col("topic") == "water") & F.col("lateness").isin(ON_TIME, LATE_OK))
+    late = F.col("lateness") == LATE_OK
     g = water.groupBy("site", floor_time(F.col("ts")).alias("day")).agg(
-        F.sum(F.when(F.col("lateness") == ON_TIME, exact("value"))).alias("_first"),
-        F.sum(exact("value")).alias("_final"),
-        F.count(F.when(F.col("lateness") == LATE_OK, 1)).alias("revisions"))
-    first = F.coalesce(F.col("_first"), F.lit(0))
-    return g.where(F.col("revisions") > 0).select(
-        "site", "day", first.cast("double").alias("first_value"), F.col("_final").cast("double").alias("final_value"),
-        "revisions", (F.col("_final") - first).cast("double").alias("change"))
+        F.coalesce(exact_sum(F.when(~late, F.col("value"))), F.lit(0.0)).alias("first_value"),
+        exact_sum("value").alias("final_value"), F.count(F.when(late, 1)).alias("revisions"),
+        exact_sum(F.when(late, F.col("value"))).alias("change"))
+    return g.where(F.col("revisions") > 0).select("site", "day", "first_value", "final_value", "revisions", "change")
 
 
 def compact(log: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def _tagged(spark, base, kinds=None, **kw) -> lateness.Tagged:
     return lateness.tag_messages(_messages(spark, base), kinds, **kw)
 
 
+def _stored_tagged(spark, base, kinds) -> lateness.Tagged:
+    """Tagged readings written once, for queries that go over them several times."""
+    return lateness.materialize(_tagged(spark, base, kinds))
+
+
 def _points(spark, base) -> DataFrame:
     """The batch job's points for jobs that go on with them."""
     return series_job.building_series_job(_messages(spark, base), tables.catalog(spark, base))
@@ -174,12 +179,12 @@ def water_leak(spark, base):
 
 def energy_balance(spark, base):
     """Daily metered energy (next-midnight difference) minus device energy use."""
-    return meters.energy_balance(_tagged(spark, base, ["totalenergy", "electrical", "hvac"]))
+    return meters.energy_balance(_stored_tagged(spark, base, ["totalenergy", "electrical", "hvac"]))
 
 
 def water_balance(spark, base):
     """Daily metered water (next-midnight difference) minus revised water use."""
-    return meters.water_balance(_tagged(spark, base, ["totalwater", "water"]))
+    return meters.water_balance(_stored_tagged(spark, base, ["totalwater", "water"]))
 
 
 def hourly_energy(spark, base):
@@ -393,7 +398,7 @@ def consumption_forecast(spark, base):
 
 def meter_anomaly_detection(spark, base):
     """Closed site-days whose meter balance departs from the site's usual level."""
-    t = meters.without_first_readings(_tagged(spark, base, ["totalenergy", "electrical", "hvac", "totalwater", "water"]))
+    t = meters.without_first_readings(_stored_tagged(spark, base, ["totalenergy", "electrical", "hvac", "totalwater", "water"]))
     b = meters.energy_balance(t).unionByName(meters.water_balance(t)).where(F.col("is_closed"))
     return forecast.meter_anomalies(b.drop("is_closed"))
 

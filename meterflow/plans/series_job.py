@@ -29,7 +29,7 @@ class SeriesOutputs:
     late_water: DataFrame
 
 
-def daily_points(tagged: Tagged, closed_only: bool = False) -> DataFrame:
+def daily_points(tagged: Tagged | rollups.DailyTotals, closed_only: bool = False) -> DataFrame:
     """Processed day-stamped series: device sums and means, motion, water,
     and the two leak series, as (site, layer, name, ts, value)."""
     parts = [

@@ -8,10 +8,14 @@ keyed state left by the batches before it:
   arrives out of order is not;
 * per (site, topic): the newest ``ts`` seen (the high watermark the next
   reading is judged by) and the last arrival's value (the meter difference's
-  predecessor).
+  predecessor);
+* per (site, topic, name, day, lateness class): the mergeable sum and count of
+  the readings, which every batch adds to with its own. Daily series are
+  computed from these, so no batch reads old readings.
 
 The keys' state is a small table written in full by every batch under the
-batch id, next to the query's checkpoint. Tagging continues from it exactly as the
+batch id, next to the query's checkpoint. A batch that doesn't find its
+predecessor's state fails instead of starting anew. Tagging continues from it exactly as the
 batch scan continues from an earlier block, so a result never depends on
 how the stream was split, and one site's or topic's progress never expires
 another's rows. All work stays in the JVM; no Python runs per row.
@@ -20,7 +24,7 @@ Every write of batch ``n`` goes to partitions named by ``n`` and replaces
 them if the batch is retried, so a restart after a stop at any point,
 including mid-write, ends with the same tables as an uninterrupted run.
 Day-stamped series are recomputed for the days a batch touched or closed,
-from the tagged readings of those days, and stored with version ``n``; a
+from the totals of those days, and stored with version ``n``; a
 store read keeps each key's newest version.
 """
 
@@ -28,18 +32,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.exact import STATE_TYPE
 from meterflow.functions.timecols import DAY, floor_time, shift
 from meterflow.operators import decode, store
 from meterflow.operators.catalog import with_category
 from meterflow.operators.encode import encode_messages
 from meterflow.operators.lateness import BLOCK_SIZE, Tagged, block_of, tag_lateness
 from meterflow.operators.meters import meter_diff, meter_passthrough
+from meterflow.operators.rollups import DailyTotals, daily_totals, merged_totals
 from meterflow.plans.series_job import daily_points
 from meterflow.sources.tables import POINTS_SCHEMA, READINGS_SCHEMA
 
@@ -53,6 +58,9 @@ POSITIONS_SCHEMA = T.StructType([
 KEYS_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("horizon", T.TimestampType()), T.StructField("last_value", T.DoubleType())])
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("site", T.StringType()), T.StructField("topic", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("lateness", T.StringType()), T.StructField("total", STATE_TYPE)])
 TAGGED_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [
     T.StructField("hw", T.TimestampType()), T.StructField("lateness", T.StringType()),
     T.StructField("prev_value", T.DoubleType())])
@@ -100,26 +108,19 @@ class SeriesStream:
     def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path(name))
 
-    def _state(self, spark, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
-        """The state the previous batch left (every batch writes it in full)."""
-        empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    def _keys(self, spark, batch_id: int) -> DataFrame:
+        """The keys' state that the previous batch left. Every batch writes it in
+        full, with a row of nulls so that it is there even without readings."""
         if batch_id == 0:
-            return empty
-        try:
-            s = self._read(spark, name, _with(schema, BATCH))
-        except AnalysisException:
-            return empty  # no batch has written state yet
-        return s.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+            return spark.createDataFrame([], KEYS_SCHEMA)
+        left = spark.read.schema(KEYS_SCHEMA).parquet(f"{self.path('state_keys')}/batch_id={batch_id - 1}")
+        return left.where("site is not null")
 
-    def _seen(self, spark, batch_id: int) -> DataFrame | None:
-        """Positions of all records that earlier batches processed."""
+    def _earlier(self, spark, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """What earlier batches added to a table of state."""
         if batch_id == 0:
-            return None
-        try:
-            s = self._read(spark, "state_positions", _with(POSITIONS_SCHEMA, BATCH))
-        except AnalysisException:
-            return None  # no batch has written state yet
-        return s.where(F.col("batch_id") < batch_id).drop("batch_id")
+            return spark.createDataFrame([], schema)
+        return self._read(spark, name, _with(schema, BATCH)).where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of broker records.
@@ -129,15 +130,15 @@ class SeriesStream:
         them only means recomputing from the batch's input files.
         """
         spark = batch.sparkSession
-        positions = self._seen(spark, batch_id)
-        keys = self._state(spark, "state_keys", KEYS_SCHEMA, batch_id)
+        keys = self._keys(spark, batch_id)
 
         # One shuffle by (site, topic, offset block) serves the removal of
         # copies, the decoding and the arrival scan of the tagging.
         keyed = decode.keyed_records(batch).withColumn("_blk", block_of(F.col("offset"), self.block_size))
         fresh = keyed.repartition("site", "kind", "_blk").distinct()
-        if positions is not None:
+        if batch_id > 0:
             ranges = [r[0] for r in batch.select(F.floor(F.col("offset") / OFFSET_RANGE)).distinct().collect()]
+            positions = self._earlier(spark, "state_positions", POSITIONS_SCHEMA, batch_id)
             positions = positions.where(F.col("offsets").isin(ranges)).drop("offsets")
             fresh = fresh.join(positions, ["topic", "partition", "offset"], "left_anti")
         held: list[DataFrame] = []
@@ -181,47 +182,42 @@ class SeriesStream:
         if "late" in self.outputs:
             self._write(store.late_side_output(batch_tagged), "late", batch_id)
         if "published" in self.outputs:
-            self._write(encode_messages(mine), "published", batch_id)
+            position = ["topic", "partition", "offset"]
+            self._write(encode_messages(mine).repartitionByRange(*position).sortWithinPartitions(*position), "published", batch_id)
         if "store" in self.outputs or "revisions" in self.outputs:
-            self._store(spark, hold, batch_tagged, keys, new_keys, readings, batch_id)
+            self._store(spark, hold, batch_tagged, keys, new_keys, batch_id)
 
-        self._write(new_keys, "state_keys", batch_id)
+        self._write(new_keys.unionByName(spark.range(1).select(), allowMissingColumns=True), "state_keys", batch_id)
         self._write(seen, "state_positions", batch_id, "offsets")
 
-    def _affected_days(self, spark, batch_rows: DataFrame, keys: DataFrame, new_keys: DataFrame,
-                       batch_id: int) -> DataFrame:
+    def _affected_days(self, touched: DataFrame, earlier: DataFrame, keys: DataFrame, new_keys: DataFrame) -> DataFrame:
         """(site, day) pairs whose daily results this batch may change: days
         it has readings for, days that closed because a topic advanced, and
         every day of a site that gained a topic (a day spanning several
         topics closes only once all of them have passed it)."""
-        touched = batch_rows.select("site", floor_time(F.col("ts")).alias("day"))
         adv = new_keys.join(keys.select("site", "topic", F.col("horizon").alias("_old")), ["site", "topic"]).where(
             F.col("horizon") > F.col("_old"))
         closed = adv.select("site", F.explode(F.sequence(
             shift(floor_time(F.col("_old")), -DAY), floor_time(F.col("horizon")),
             F.expr("INTERVAL 1 DAY"))).alias("day"))
         grown = new_keys.join(keys, ["site", "topic"], "left_anti").select("site").distinct()
-        earlier = self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
-            F.col("batch_id") < batch_id).join(grown, "site", "left_semi").select(
-            "site", floor_time(F.col("ts")).alias("day"))
-        return touched.unionByName(closed).unionByName(earlier).distinct()
-
-    def _store(self, spark, hold, batch_tagged: Tagged, keys, new_keys, readings, batch_id: int) -> None:
-        affected = hold(self._affected_days(spark, batch_tagged.rows, keys, new_keys, batch_id))
+        old_days = earlier.join(grown, "site", "left_semi").select("site", F.col("day").cast("timestamp").alias("day"))
+        return touched.select("site", "day").unionByName(closed).unionByName(old_days).distinct()
+
+    def _store(self, spark, hold, batch_tagged: Tagged, keys, new_keys, batch_id: int) -> None:
+        added = hold(daily_totals(batch_tagged).rows)
+        self._write(added.withColumn("day", F.col("day").cast("date")), "state_days", batch_id, "day")
+        earlier = self._earlier(spark, "state_days", _with(TOTALS_SCHEMA, DAYF), batch_id)
+        affected = hold(self._affected_days(added, earlier, keys, new_keys))
+        # Only the files of affected days are read.
         days = affected.select(F.col("day").cast("date").alias("day")).distinct()
-        history = self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
-            F.col("batch_id") <= batch_id).join(days, "day", "left_semi").withColumn(
-            "_d", floor_time(F.col("ts"))).join(
-            affected.withColumnRenamed("day", "_d"), ["site", "_d"], "left_semi").drop("_d")
-        horizons = new_keys.select("site", "topic", "horizon")
-        recent = Tagged(hold(history.drop("day", "batch_id")), horizons)
+        before = earlier.join(days, "day", "left_semi").withColumn("day", F.col("day").cast("timestamp")).join(affected, ["site", "day"], "left_semi")
 
         if "revisions" in self.outputs:
-            mine = batch_tagged.rows.where(F.col("topic") == "water").select("site", "partition", "seq")
-            rev = store.late_revisions(recent).join(mine, ["site", "partition", "seq"], "left_semi")
-            self._write(rev, "revisions", batch_id)
+            self._write(store.late_revisions(batch_tagged, before=before), "revisions", batch_id)
         if "store" in self.outputs:
-            daily = daily_points(recent, closed_only=self.closed_only)
+            totals = DailyTotals(hold(merged_totals(before.unionByName(added))), new_keys.select("site", "topic", "horizon"))
+            daily = daily_points(totals, closed_only=self.closed_only)
             late = store.waterlate_points(batch_tagged).select(
                 "site", F.lit("processed").alias("layer"), "name", F.col("day").alias("ts"), "value")
             diffs = store.last_write(meter_diff(batch_tagged), ["site", "name", "ts"], F.struct("seq", "partition"))
