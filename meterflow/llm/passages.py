@@ -156,10 +156,10 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 text, rows = decompress(batch.column("packed")[i].as_py()), []
                 for p in batch.column("parts")[i].as_py():
                     at, piece = p["first"], text[p["first"] : p["last"] + LENGTH]
-                    if not p["many"]:
-                        rows.append((p["hash"], p["again"], at, len(piece), piece))
-                    elif p["copy"]:
+                    if p["copy"]:
                         rows.append((p["body"] ^ at, False, at, len(piece), None))
+                    elif not p["many"]:
+                        rows.append((p["hash"], p["again"], at, len(piece), piece))
                     else:
                         hashes, first, again = single_strings(piece)
                         rows += [(h, False, at + f, LENGTH, b"") for h, f in zip(hashes.tolist(), first.tolist())]
@@ -173,7 +173,8 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
     found = docs.mapInArrow(cut, "hash long, id long, row long, first int, last int, again boolean, body long")
     counted = found.repartition("hash").selectExpr("*", "count(*) over (partition by hash) n")
     shared = counted.where("n > 1 or again").selectExpr("*", "rank() over (partition by hash, body order by id, row, first) > 1 copy")
-    shared = shared.selectExpr("*", f"count_if(not copy) over (partition by hash) > {MANY} many")
+    shared = shared.selectExpr("*", "count_if(not copy) over (partition by hash) different")
+    shared = shared.where("copy or again or different > 1").selectExpr("*", f"different > {MANY} many")
     parts = shared.groupBy("id", "row").agg(F.collect_set(F.struct("hash", "first", "last", "again", "body", "copy", "many")).alias("parts"))
     texts = packed(docs).join(parts, ["id", "row"]).dropDuplicates(["id", "row"])
     return texts.mapInArrow(read, "hash long, again boolean, id long, row long, first int, length int, text binary")
