@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.timecols import floor_time
-from meterflow.operators import (capture, catalog as cat, decode, encode, events, forecast, lateness, meters,
-                                 offsets, quality, reports, rollups, store)
+from meterflow.operators import (accounting, capture, catalog as cat, decode, encode, events, forecast, lateness, meters,
+                                 offsets, outliers, quality, reports, response, rollups, store, timeline)
 from meterflow.operators.lateness import LATENESS_COLUMNS
-from meterflow.plans import series_job
+from meterflow.plans import rebuild, series_job
 from meterflow.plans.ingest import run_ingest
 from meterflow.session import scratch_path, use_utc
 from meterflow.sources import tables
@@ -281,6 +281,13 @@ def series_coverage(spark, base):
     return reports.series_coverage(_points(spark, base), tables.catalog(spark, base))
 
 
+def rebuild_from_archive(spark, base):
+    """Processed series recomputed from the stored raw points, as written over
+    the stored ones."""
+    use_utc(spark)
+    return rebuild.rebuild_from_archive(tables.stored_points(spark, base), tables.catalog(spark, base), scratch_path(spark, "rebuilt"))
+
+
 # Data quality
 
 def duplicate_readings(spark, base):
@@ -313,6 +320,19 @@ def site_message_volume(spark, base):
     return quality.site_message_volume(_messages(spark, base))
 
 
+def delivery_accounting(spark, base):
+    """What became of every delivered record, per topic and partition."""
+    return accounting.delivery_accounting(_messages(spark, base))
+
+
+def sensor_value_outliers(spark, base):
+    """Readings far outside their device's usual range, failing sites included."""
+    path = scratch_path(spark, "readings")
+    both = _readings(spark, base).unionByName(decode.readings(tables.fault_messages(spark, base)))
+    both.write.parquet(path)  # read for the ranges and again for the readings outside them
+    return outliers.value_outliers(spark.read.schema(tables.READINGS_SCHEMA).parquet(path))
+
+
 # Reports
 
 def site_daily_report(spark, base):
@@ -330,6 +350,16 @@ def top_energy_sites(spark, base):
     return reports.top_energy_sites(site_daily_report(spark, base))
 
 
+def half_hour_site_table(spark, base):
+    """All ten sensors of a site side by side, one row per half hour."""
+    return timeline.half_hour_table(_readings(spark, base))
+
+
+def hvac_temperature_response(spark, base):
+    """How each site's daily HVAC energy follows its indoor temperature."""
+    return response.temperature_response(response.hvac_days(_tagged(spark, base, ["hvac", "thermo"])))
+
+
 def approx_temperature_quantiles(spark, base):
     """Approximate daily median and 95th percentile per thermometer."""
     return reports.temperature_quantiles(_tagged(spark, base, ["thermo"]))

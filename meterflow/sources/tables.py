@@ -101,6 +101,7 @@ SCHEMAS = {
     "stored_points": STORED_POINTS_SCHEMA,
     "consumer_offsets": OFFSETS_SCHEMA,
     "events": EVENTS_SCHEMA,
+    "fault_messages": MESSAGES_SCHEMA,
 }
 
 
@@ -113,6 +114,10 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sensor_messages")
 
 
+def fault_messages(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "fault_messages")
+
+
 def catalog(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "series_catalog")
 

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.exact import STATE_TYPE
-from meterflow.functions.timecols import DAY, floor_time, shift
+from meterflow.functions.timecols import DAY, floor_time, shift, whole_minutes
 from meterflow.operators import decode, store
 from meterflow.operators.catalog import with_category
 from meterflow.operators.encode import encode_messages
@@ -50,7 +50,7 @@ from meterflow.sources.tables import POINTS_SCHEMA, READINGS_SCHEMA
 
 #: Offsets filed together; a batch reads only the files of its own ranges.
 OFFSET_RANGE = 1_000_000
-ALL_OUTPUTS = frozenset({"readings", "rejects", "tagged", "diffs", "store", "late", "revisions", "published"})
+ALL_OUTPUTS = frozenset({"readings", "rejects", "tagged", "diffs", "store", "late", "revisions", "published", "lags"})
 
 POSITIONS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -75,6 +75,13 @@ ARRIVAL = T.StructField("arrival", T.StructType([T.StructField("seq", T.LongType
 DAYF = T.StructField("day", T.DateType())
 
 
+def watermark_lags(keys: DataFrame) -> DataFrame:
+    """Per site: the newest time that all its topics have reached, the newest on
+    any of them, and the minutes between."""
+    sites = keys.groupBy("site").agg(F.min("horizon").alias("watermark"), F.max("horizon").alias("newest"))
+    return sites.withColumn("lag_minutes", whole_minutes(F.col("newest"), F.col("watermark")))
+
+
 @dataclass
 class SeriesStream:
     """Tables of the continuous job below ``out_dir``."""
@@ -187,6 +194,8 @@ class SeriesStream:
         if "store" in self.outputs or "revisions" in self.outputs:
             self._store(spark, hold, batch_tagged, keys, new_keys, batch_id)
 
+        if "lags" in self.outputs:
+            self._write(watermark_lags(new_keys), "lags", batch_id)
         self._write(new_keys.unionByName(spark.range(1).select(), allowMissingColumns=True), "state_keys", batch_id)
         self._write(seen, "state_positions", batch_id, "offsets")
 
@@ -274,6 +283,16 @@ class SeriesStream:
             T.StructField("seq", T.LongType()), T.StructField("value", T.DoubleType()), BATCH])
         return self._read(spark, "revisions", schema).drop("batch_id")
 
+    def lags(self, spark: SparkSession) -> DataFrame:
+        """Every site's lag at the end of every batch."""
+        return self._read(spark, "lags", T.StructType([
+            T.StructField("site", T.StringType()), T.StructField("watermark", T.TimestampType()),
+            T.StructField("newest", T.TimestampType()), T.StructField("lag_minutes", T.LongType()), BATCH]))
+
+    def latest_lags(self, spark: SparkSession) -> DataFrame:
+        lags = self.lags(spark)
+        return lags.where(F.col("batch_id") == lags.select(F.max("batch_id")).scalar()).drop("batch_id")
+
     def published(self, spark: SparkSession) -> DataFrame:
         from meterflow.sources.tables import MESSAGES_SCHEMA
         return self._read(spark, "published", _with(MESSAGES_SCHEMA, BATCH)).drop("batch_id")

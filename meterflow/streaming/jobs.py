@@ -88,6 +88,12 @@ def streaming_series_job(spark, base):
     return _engine(spark, base, "streaming_series_job").store(spark)
 
 
+def stream_lateness_lag(spark, base):
+    """How far each site's watermark trails its newest reading, after the last
+    batch of the record that every batch adds to."""
+    return _engine(spark, base, "stream_lateness_lag", {"tagged", "lags"}).latest_lags(spark)
+
+
 def stream_publish(spark, base):
     """Readings published continuously as broker records of their topics."""
     return _engine(spark, base, "stream_publish", {"tagged", "published"}).published(spark)

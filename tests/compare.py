@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from datetime import datetime, timezone
 
-TABLES = ("sensor_messages", "capture_lines", "series_catalog", "stored_points", "consumer_offsets", "events")
+TABLES = ("sensor_messages", "capture_lines", "series_catalog", "stored_points", "consumer_offsets", "events", "fault_messages")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
