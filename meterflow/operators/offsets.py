@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.decode import MESSAGE_KEY
@@ -61,12 +61,22 @@ def commit_anomalies(commits: DataFrame, messages: DataFrame) -> DataFrame:
                     kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
+def _may_follow(resume: DataFrame) -> Column:
+    """A condition that the Parquet scan can use to skip old records: each topic
+    from its lowest resume point on. Only a row per topic comes to the driver."""
+    topics = resume.groupBy("topic").agg(F.min("_resume").alias("first"), F.collect_set("partition").alias("partitions")).collect()
+    known = F.lit(False)
+    for t in topics:
+        known = known | ((F.col("topic") == t["topic"]) & ((F.col("offset") >= t["first"]) | ~F.col("partition").isin(t["partitions"])))
+    return known | ~F.col("topic").isin([t["topic"] for t in topics])
+
+
 def records_after(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records at or past ``group``'s resume points (all of a partition it has
     never committed on)."""
     resume = latest_commits(commits.where(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("_resume"))
-    return messages.join(resume, ["topic", "partition"], "left").where(
+    return messages.where(_may_follow(resume)).join(resume, ["topic", "partition"], "left").where(
         F.col("_resume").isNull() | (F.col("offset") >= F.col("_resume"))).drop("_resume")
 
 

@@ -56,7 +56,11 @@ def meter_points(tagged: Tagged, readings: DataFrame) -> DataFrame:
 def series_points(messages: DataFrame, catalog: DataFrame, closed_only: bool = False,
                   block_size: int = BLOCK_SIZE) -> SeriesOutputs:
     """All 25 series for every site, resolved to one point per key."""
-    tagged = materialize(tag_messages(messages, block_size=block_size))
+    return points_of(materialize(tag_messages(messages, block_size=block_size)), catalog, closed_only)
+
+
+def points_of(tagged: Tagged, catalog: DataFrame, closed_only: bool = False) -> SeriesOutputs:
+    """All series of readings that are tagged and stored."""
     readings = tagged.rows
     late = store.waterlate_points(tagged)
     # Diverted water is stored as it is diverted, whether or not its day has closed.

@@ -7,8 +7,8 @@ keyed state left by the batches before it:
   by ranges of offsets, so a record delivered again is dropped and one that
   arrives out of order is not;
 * per (site, topic): the newest ``ts`` seen (the high watermark the next
-  reading is judged by) and the last arrival's value (the meter difference's
-  predecessor);
+  reading is judged by), the last arrival's value (the meter difference's
+  predecessor) and its position;
 * per (site, topic, name, day, lateness class): the mergeable sum and count of
   the readings, which every batch adds to with its own. Daily series are
   computed from these, so no batch reads old readings.
@@ -57,7 +57,8 @@ POSITIONS_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("offsets", T.LongType())])
 KEYS_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("horizon", T.TimestampType()), T.StructField("last_value", T.DoubleType())])
+    T.StructField("horizon", T.TimestampType()), T.StructField("last_value", T.DoubleType()),
+    T.StructField("last", T.StructType([T.StructField("seq", T.LongType()), T.StructField("partition", T.IntegerType())]))])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("topic", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("lateness", T.StringType()), T.StructField("total", STATE_TYPE)])
@@ -115,7 +116,7 @@ class SeriesStream:
     def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path(name))
 
-    def _keys(self, spark, batch_id: int) -> DataFrame:
+    def keys_before(self, spark, batch_id: int) -> DataFrame:
         """The keys' state that the previous batch left. Every batch writes it in
         full, with a row of nulls so that it is there even without readings."""
         if batch_id == 0:
@@ -137,7 +138,7 @@ class SeriesStream:
         them only means recomputing from the batch's input files.
         """
         spark = batch.sparkSession
-        keys = self._keys(spark, batch_id)
+        keys = self.keys_before(spark, batch_id)
 
         # One shuffle by (site, topic, offset block) serves the removal of
         # copies, the decoding and the arrival scan of the tagging.
@@ -176,10 +177,10 @@ class SeriesStream:
             F.col("batch_id") == batch_id).drop("day", "batch_id"))
         order = F.struct("seq", "partition")
         batch_keys = mine.groupBy("site", "topic").agg(
-            F.max("ts").alias("_h"), F.max_by("value", order).alias("_v"))
+            F.max("ts").alias("_h"), F.max_by("value", order).alias("_v"), F.max(order).alias("_last"))
         new_keys = hold(keys.join(batch_keys, ["site", "topic"], "full").select(
             "site", "topic", F.greatest("horizon", "_h").alias("horizon"),
-            F.coalesce("_v", "last_value").alias("last_value")))
+            F.coalesce("_v", "last_value").alias("last_value"), F.greatest("last", "_last").alias("last")))
         batch_tagged = Tagged(mine, new_keys)
         seen = decoded.select(F.col("raw_topic").alias("topic"), "partition", F.col("seq").alias("offset"),
                               F.floor(F.col("seq") / OFFSET_RANGE).alias("offsets"))
@@ -243,6 +244,10 @@ class SeriesStream:
         self._write(points.select(*store.POINT_COLUMNS).withColumn("day", floor_time(F.col("ts")).cast("date")),
                     "store", -1, "layer", "day")
 
+    def seeded_points(self, spark: SparkSession) -> DataFrame:
+        """The points that the store started from."""
+        return self._store_log(spark).where("batch_id = -1").select(*store.POINT_COLUMNS)
+
     # Running ---------------------------------------------------------------
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
@@ -256,6 +261,9 @@ class SeriesStream:
     def readings(self, spark: SparkSession) -> DataFrame:
         return self.tagged(spark).select(*decode.READING_COLUMNS)
 
+    def batch_readings(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(F.col("batch_id") == batch_id).select(*decode.READING_COLUMNS)
+
     def tagged(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).drop("day", "batch_id", "prev_value")
 
@@ -297,12 +305,14 @@ class SeriesStream:
         from meterflow.sources.tables import MESSAGES_SCHEMA
         return self._read(spark, "published", _with(MESSAGES_SCHEMA, BATCH)).drop("batch_id")
 
+    def _store_log(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([f for f in POINTS_SCHEMA.fields if f.name != "layer"] + [
+            T.StructField("layer", T.StringType()), ARRIVAL, DAYF, BATCH])
+        return self._read(spark, "store", schema)
+
     def store(self, spark: SparkSession) -> DataFrame:
         """The store after last-write-wins: raw points by arrival, all others by
         the newest batch."""
-        schema = T.StructType([f for f in POINTS_SCHEMA.fields if f.name != "layer"] + [
-            T.StructField("layer", T.StringType()), ARRIVAL, DAYF, BATCH])
-        log = self._read(spark, "store", schema)
-        g = log.groupBy(*store.POINT_KEY).agg(F.max_by(F.struct("category", "value"), F.struct("arrival", "batch_id")).alias("_p"))
+        g = self._store_log(spark).groupBy(*store.POINT_KEY).agg(F.max_by(F.struct("category", "value"), F.struct("arrival", "batch_id")).alias("_p"))
         return g.select("site", "layer", F.col("_p.category").alias("category"), "name", "ts",
                         F.col("_p.value").alias("value"))
