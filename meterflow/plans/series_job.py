@@ -15,6 +15,7 @@ from meterflow.operators import catalog as cat
 from meterflow.operators import meters, rollups, store
 from meterflow.operators.decode import rejects
 from meterflow.operators.lateness import BLOCK_SIZE, Tagged, materialize, tag_messages
+from meterflow.session import run_together
 
 DAILY_SERIES = ("daily_sum", "daily_mean", "daily_motion", "daily_water", "energy_leak", "water_leak")
 
@@ -85,6 +86,6 @@ def run_building_series_job(messages: DataFrame, catalog: DataFrame, store_path:
     new folder for each run. Running again with the same version leaves the
     store's contents unchanged."""
     out = series_points(messages, catalog)
-    store.write_versioned(out.points, store_path, version)
-    out.late_water.write.parquet(f"{run_dir}/late_water")
-    rejects(messages).write.partitionBy("topic").parquet(f"{run_dir}/rejects")
+    run_together(lambda: store.write_versioned(out.points, store_path, version),
+                 lambda: out.late_water.write.parquet(f"{run_dir}/late_water"),
+                 lambda: rejects(messages).write.partitionBy("topic").parquet(f"{run_dir}/rejects"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/meterflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def run_together(*writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that small ones don't leave
+    the cluster idle in turn. Fails if one of them does, after all have ended."""
+    if writes:
+        with ThreadPoolExecutor(len(writes)) as pool:
+            ended = [pool.submit(w) for w in writes]
+        for e in ended:
+            e.result()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and continue from there.
 

@@ -30,6 +30,7 @@ store read keeps each key's newest version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ from meterflow.operators.lateness import BLOCK_SIZE, Tagged, block_of, tag_laten
 from meterflow.operators.meters import meter_diff, meter_passthrough
 from meterflow.operators.rollups import DailyTotals, daily_totals, merged_totals
 from meterflow.plans.series_job import daily_points
+from meterflow.session import run_together
 from meterflow.sources.tables import POINTS_SCHEMA, READINGS_SCHEMA
 
 #: Offsets filed together; a batch reads only the files of its own ranges.
@@ -162,19 +164,20 @@ class SeriesStream:
                 df.unpersist()
 
     def _process(self, spark, fresh, hold, keys, batch_id: int) -> None:
+        writes: list[Callable[[], None]] = []
+        later = lambda *args: writes.append(lambda: self._write(*args))
         decoded = hold(decode.decode_all(fresh, keep=["_blk"]))
         readings = decode.good_rows(decoded, [*decode.READING_COLUMNS, "_blk"])
         if "rejects" in self.outputs:
-            self._write(decode.bad_rows(decoded), "rejects", batch_id)
+            later(decode.bad_rows(decoded), "rejects", batch_id)
 
         carry = keys.select("site", "topic", F.col("horizon").alias("hw"), "last_value")
         tagged = tag_lateness(readings, block_size=self.block_size, carry=carry, dedupe=False)
         rows = tagged.rows.select(*[f.name for f in TAGGED_SCHEMA.fields])
-        self._write(rows.withColumn("day", floor_time(F.col("ts")).cast("date")), "tagged", batch_id, "day")
+        self._write(rows, "tagged", batch_id)
         # Continue from what was written: the batch's rows now survive the
         # loss of the executors that computed them.
-        mine = hold(self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(
-            F.col("batch_id") == batch_id).drop("day", "batch_id"))
+        mine = hold(self._read(spark, "tagged", _with(TAGGED_SCHEMA, BATCH)).where(F.col("batch_id") == batch_id).drop("batch_id"))
         order = F.struct("seq", "partition")
         batch_keys = mine.groupBy("site", "topic").agg(
             F.max("ts").alias("_h"), F.max_by("value", order).alias("_v"), F.max(order).alias("_last"))
@@ -186,19 +189,21 @@ class SeriesStream:
                               F.floor(F.col("seq") / OFFSET_RANGE).alias("offsets"))
 
         if "diffs" in self.outputs:
-            self._write(meter_diff(batch_tagged), "diffs", batch_id)
+            later(meter_diff(batch_tagged), "diffs", batch_id)
         if "late" in self.outputs:
-            self._write(store.late_side_output(batch_tagged), "late", batch_id)
+            later(store.late_side_output(batch_tagged), "late", batch_id)
         if "published" in self.outputs:
             position = ["topic", "partition", "offset"]
-            self._write(encode_messages(mine).repartitionByRange(*position).sortWithinPartitions(*position), "published", batch_id)
+            later(encode_messages(mine).repartitionByRange(*position).sortWithinPartitions(*position), "published", batch_id)
         if "store" in self.outputs or "revisions" in self.outputs:
-            self._store(spark, hold, batch_tagged, keys, new_keys, batch_id)
+            self._store(spark, hold, later, batch_tagged, keys, new_keys, batch_id)
 
         if "lags" in self.outputs:
-            self._write(watermark_lags(new_keys), "lags", batch_id)
+            later(watermark_lags(new_keys), "lags", batch_id)
+        later(seen, "state_positions", batch_id, "offsets")
+        run_together(*writes)
+        # Written last: the next batch starts only from a complete one.
         self._write(new_keys.unionByName(spark.range(1).select(), allowMissingColumns=True), "state_keys", batch_id)
-        self._write(seen, "state_positions", batch_id, "offsets")
 
     def _affected_days(self, touched: DataFrame, earlier: DataFrame, keys: DataFrame, new_keys: DataFrame) -> DataFrame:
         """(site, day) pairs whose daily results this batch may change: days
@@ -214,9 +219,9 @@ class SeriesStream:
         old_days = earlier.join(grown, "site", "left_semi").select("site", F.col("day").cast("timestamp").alias("day"))
         return touched.select("site", "day").unionByName(closed).unionByName(old_days).distinct()
 
-    def _store(self, spark, hold, batch_tagged: Tagged, keys, new_keys, batch_id: int) -> None:
+    def _store(self, spark, hold, later, batch_tagged: Tagged, keys, new_keys, batch_id: int) -> None:
         added = hold(daily_totals(batch_tagged).rows)
-        self._write(added.withColumn("day", F.col("day").cast("date")), "state_days", batch_id, "day")
+        later(added.withColumn("day", F.col("day").cast("date")), "state_days", batch_id, "day")
         earlier = self._earlier(spark, "state_days", _with(TOTALS_SCHEMA, DAYF), batch_id)
         affected = hold(self._affected_days(added, earlier, keys, new_keys))
         # Only the files of affected days are read.
@@ -224,7 +229,7 @@ class SeriesStream:
         before = earlier.join(days, "day", "left_semi").withColumn("day", F.col("day").cast("timestamp")).join(affected, ["site", "day"], "left_semi")
 
         if "revisions" in self.outputs:
-            self._write(store.late_revisions(batch_tagged, before=before), "revisions", batch_id)
+            later(store.late_revisions(batch_tagged, before=before), "revisions", batch_id)
         if "store" in self.outputs:
             totals = DailyTotals(hold(merged_totals(before.unionByName(added))), new_keys.select("site", "topic", "horizon"))
             daily = daily_points(totals, closed_only=self.closed_only)
@@ -236,8 +241,8 @@ class SeriesStream:
                 diffs.select("site", F.lit("processed").alias("layer"), "name", "ts", "value"))
             raw = store.raw_archive(batch_tagged.rows, self.catalog, "arrival").select("site", "layer", "name", "ts", "value", "arrival")
             points = with_category(processed.unionByName(raw, allowMissingColumns=True), self.catalog, "arrival")
-            self._write(points.withColumn("day", floor_time(F.col("ts")).cast("date")),
-                        "store", batch_id, "layer", "day")
+            later(points.withColumn("day", floor_time(F.col("ts")).cast("date")),
+                  "store", batch_id, "layer", "day")
 
     def seed_store(self, points: DataFrame) -> None:
         """Start the store from existing points, below every batch's version."""
@@ -262,10 +267,10 @@ class SeriesStream:
         return self.tagged(spark).select(*decode.READING_COLUMNS)
 
     def batch_readings(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).where(F.col("batch_id") == batch_id).select(*decode.READING_COLUMNS)
+        return self._read(spark, "tagged", _with(TAGGED_SCHEMA, BATCH)).where(F.col("batch_id") == batch_id).select(*decode.READING_COLUMNS)
 
     def tagged(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "tagged", _with(TAGGED_SCHEMA, DAYF, BATCH)).drop("day", "batch_id", "prev_value")
+        return self._read(spark, "tagged", _with(TAGGED_SCHEMA, BATCH)).drop("batch_id", "prev_value")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([
