@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.exact import exact_sum, merged_state, negated_state, state_sum, sum_state
 from meterflow.functions.timecols import floor_time
 from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged, closed_flag, horizon_over
+from meterflow.session import scratch_path
 
 # Configured devices of each topic, by exact, case-sensitive name.
 ENERGY_DEVICES = {"electrical": ("MiAC1", "MiAC2"), "hvac": ("HVAC1", "HVAC2")}
@@ -57,6 +58,14 @@ def daily_totals(tagged: Tagged | DailyTotals) -> DailyTotals:
     return DailyTotals(rows, tagged.horizons)
 
 
+def stored_totals(tagged: Tagged) -> DailyTotals:
+    """The totals written once, for jobs that derive several series from them."""
+    totals = daily_totals(tagged)
+    path = scratch_path(totals.rows.sparkSession, "daily_totals")
+    totals.rows.write.parquet(path)
+    return DailyTotals(totals.rows.sparkSession.read.schema(totals.rows.schema).parquet(path), totals.horizons)
+
+
 def merged_totals(totals: DataFrame) -> DataFrame:
     """One row per key from the totals of several batches."""
     return totals.groupBy(*TOTALS_KEY).agg(merged_state("total").alias("total"))

@@ -62,10 +62,10 @@ def series_points(messages: DataFrame, catalog: DataFrame, closed_only: bool = F
 
 def points_of(tagged: Tagged, catalog: DataFrame, closed_only: bool = False) -> SeriesOutputs:
     """All series of readings that are tagged and stored."""
-    readings = tagged.rows
+    readings, totals = tagged.rows, rollups.stored_totals(tagged)
     late = store.waterlate_points(tagged)
     # Diverted water is stored as it is diverted, whether or not its day has closed.
-    processed = daily_points(tagged, closed_only).unionByName(
+    processed = daily_points(totals, closed_only).unionByName(
         late.select("site", F.lit("processed").alias("layer"), "name", F.col("day").alias("ts"), "value")
     ).unionByName(meter_points(tagged, readings))
     raw = store.raw_archive(readings, catalog).select("site", "layer", "name", "ts", "value")
