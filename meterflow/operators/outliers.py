@@ -42,15 +42,20 @@ def quartiles(values: DataFrame) -> DataFrame:
     return found.where("4 * _to >= _quarter * _all").groupBy(*DEVICE).agg(at(1).alias("q1"), at(3).alias("q3"))
 
 
-def value_outliers(readings: DataFrame, factor: float = 3) -> DataFrame:
-    """Readings more than ``factor`` times the quartiles' distance outside them,
-    with their device's limits. Limits are decimals, so a reading exactly on one
-    isn't listed whatever its binary form."""
+def with_limits(readings: DataFrame, factor: float = 3) -> DataFrame:
+    """Energy, temperature and water readings with their device's limits ``low``
+    and ``high``: ``factor`` times the quartiles' distance outside them. Limits are
+    decimals, so a reading exactly on one is within them whatever its binary form."""
     measured = readings.where(F.col("topic").isin(*MEASURED_TOPICS))
     f, one = F.lit(Decimal(str(factor))), F.lit(1)
     exact = lambda c: F.col(c).try_cast("decimal(24,10)")
     beyond = lambda near, far: F.coalesce(
         (exact(near) * (f + one) - exact(far) * f).cast("double"), F.col(near) + (F.col(near) - F.col(far)) * float(factor))
     limits = quartiles(measured).select(*DEVICE, beyond("q1", "q3").alias("low"), beyond("q3", "q1").alias("high"))
-    return measured.join(limits, DEVICE).where("value < low or value > high").select(
+    return measured.join(limits, DEVICE)
+
+
+def value_outliers(readings: DataFrame, factor: float = 3) -> DataFrame:
+    """Readings outside their device's limits."""
+    return with_limits(readings, factor).where("value < low or value > high").select(
         *DEVICE, floor_time(F.col("ts")).alias("day"), "ts", "partition", "seq", "value", "low", "high")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.timecols import floor_time
-from meterflow.operators import (accounting, capture, catalog as cat, decode, encode, events, forecast, lateness, meters,
-                                 offsets, outliers, quality, reports, response, rollups, store, timeline)
+from meterflow.operators import (accounting, capture, catalog as cat, decode, encode, events, forecast, late_water, lateness,
+                                 meters, occupancy, offsets, outliers, profiles, quality, repair, repartition, reports, response,
+                                 rollups, statements, store, timeline)
 from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.plans import rebuild, series_job
 from meterflow.plans.ingest import run_ingest
@@ -135,6 +136,14 @@ def water_revision_impact(spark, base):
     return store.water_revision_impact(_tagged(spark, base, ["water"]))
 
 
+def late_water_correction(spark, base):
+    """Stores the daily water sums, then corrects them by the readings that came
+    too late; returns the corrections."""
+    totals, path = rollups.stored_totals(_tagged(spark, base, ["water"])), scratch_path(spark, "late_water")
+    store.write_versioned(late_water.water_points(rollups.daily_water(totals)), f"{path}/store", version=1)
+    return late_water.correct_store(totals, f"{path}/store", f"{path}/corrections")
+
+
 def lateness_summary(spark, base):
     """Readings and their sum per site, topic, day and lateness class."""
     return rollups.lateness_summary(_tagged(spark, base))
@@ -230,6 +239,11 @@ def meter_gap_days(spark, base):
     return meters.meter_gap_days(decode.decoded_readings(_messages(spark, base), meters.METER_TOPICS))
 
 
+def monthly_meter_statement(spark, base):
+    """Energy and water per site and month from the cumulative meters."""
+    return statements.monthly_statement(meter_passthrough(spark, base))
+
+
 # Store and catalog
 
 def series_catalog(spark, base):
@@ -325,12 +339,25 @@ def delivery_accounting(spark, base):
     return accounting.delivery_accounting(_messages(spark, base))
 
 
+def _all_readings(spark, base) -> DataFrame:
+    """Readings of all sites, failing ones included, written once for queries that
+    go over them for the usual ranges and again for the readings."""
+    path = scratch_path(spark, "readings")
+    _readings(spark, base).unionByName(decode.readings(tables.fault_messages(spark, base))).write.parquet(path)
+    return spark.read.schema(tables.READINGS_SCHEMA).parquet(path)
+
+
 def sensor_value_outliers(spark, base):
     """Readings far outside their device's usual range, failing sites included."""
-    path = scratch_path(spark, "readings")
-    both = _readings(spark, base).unionByName(decode.readings(tables.fault_messages(spark, base)))
-    both.write.parquet(path)  # read for the ranges and again for the readings outside them
-    return outliers.value_outliers(spark.read.schema(tables.READINGS_SCHEMA).parquet(path))
+    return outliers.value_outliers(_all_readings(spark, base))
+
+
+def repaired_hourly_use(spark, base):
+    """Hourly energy and water use per device without repeats, outliers and gaps;
+    estimated hours are marked."""
+    hours, path = repair.hourly_readings(_all_readings(spark, base)), scratch_path(spark, "hours")
+    hours.write.parquet(path)
+    return repair.repaired_hours(spark.read.schema(hours.schema).parquet(path))
 
 
 # Reports
@@ -360,6 +387,18 @@ def hvac_temperature_response(spark, base):
     return response.temperature_response(response.hvac_days(_tagged(spark, base, ["hvac", "thermo"])))
 
 
+def unoccupied_energy(spark, base):
+    """Daily energy per site, and the part used while nobody was seen."""
+    return occupancy.unoccupied_energy(_readings(spark, base, [*occupancy.ENERGY_TOPICS, "motion"]))
+
+
+def load_profile_groups(spark, base):
+    """Sites grouped by the shape of their average day's energy use."""
+    sites, path = profiles.load_profiles(_readings(spark, base, occupancy.ENERGY_TOPICS)), scratch_path(spark, "profiles")
+    sites.write.parquet(path)
+    return profiles.profile_groups(spark.read.schema(sites.schema).parquet(path))
+
+
 def approx_temperature_quantiles(spark, base):
     """Approximate daily median and 95th percentile per thermometer."""
     return reports.temperature_quantiles(_tagged(spark, base, ["thermo"]))
@@ -387,6 +426,17 @@ def commit_anomalies(spark, base):
     return offsets.commit_anomalies(tables.consumer_offsets(spark, base), _messages(spark, base))
 
 
+def topic_repartition(spark, base):
+    """All records moved to twelve partitions per topic, published to files, with
+    every consumer group's new resume points beside them."""
+    path, position = scratch_path(spark, "repartitioned"), ["topic", "partition", "offset"]
+    moved = repartition.repartition_topics(topic_scan(spark, base))
+    publish_to_files(moved.repartitionByRange(*position).sortWithinPartitions(*position), f"{path}/records")
+    moved = spark.read.schema(moved.schema).parquet(f"{path}/records").select(*moved.columns)
+    repartition.moved_resume_points(moved, tables.consumer_offsets(spark, base)).write.parquet(f"{path}/resume_points")
+    return moved
+
+
 # Captured streams
 
 def _lines(spark, base):

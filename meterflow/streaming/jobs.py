@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.lateness import LATENESS_COLUMNS
 from meterflow.session import scratch_path, use_utc
 from meterflow.sources import tables
+from meterflow.streaming.board import current_values, start_board
 from meterflow.streaming.engine import ALL_OUTPUTS, SeriesStream
 from meterflow.streaming.sources import table_stream
 
@@ -97,3 +98,11 @@ def stream_lateness_lag(spark, base):
 def stream_publish(spark, base):
     """Readings published continuously as broker records of their topics."""
     return _engine(spark, base, "stream_publish", {"tagged", "published"}).published(spark)
+
+
+def stream_current_values(spark, base):
+    """The newest reading of every sensor after all available input."""
+    use_utc(spark)
+    root = scratch_path(spark, "stream_current_values")
+    start_board(table_stream(spark, base, "sensor_messages"), f"{root}/board", f"{root}/checkpoint").awaitTermination()
+    return current_values(spark, f"{root}/board")
