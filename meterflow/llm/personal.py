@@ -45,10 +45,13 @@ _DIGITS = r"\(?[0-9]++(?:[().-]++[0-9]++)*+\)?+(?=[.,;!?)\]\"']*+(?:\s|$))"
 #: The token after a cue; its end marks are not part of it. Digits run on over
 #: single spaces to further digits, up to an IP address.
 CUED_TOKEN = rf"(?<=[:=#][\x20\t])(?:\+?{_DIGITS}(?:\x20(?![0-9]++(?:\.[0-9]++){{3}}){_DIGITS})*+|[^\s]++)"
-CUE = r"(?:[^\s]+[\x20\t]+)?[^\s]*[^\s:=#][:=#][\x20\t]$"
-CUE_WORD = r"[^\s]+[\x20\t]$"
+#: A cue, and the last two words before a token with the space that ends the word
+#: before them. Both are matched from the token backwards, in reversed text, so
+#: that words of any length are read once.
+CUE = r"\A[\x20\t][:=#][^\s:=#][^\s]*+(?:[\x20\t]++[^\s]++)?+"
+BEFORE = r"\A[\x20\t][^\s]*+(?:[\x20\t]++[^\s]*+)?+\s?+"
+CUE_WORD = r"(?<![^\s])[^\s]++[\x20\t]$"
 END_MARKS = r"[.,;!?)\]\"']+$"
-CUE_CHARS = 60
 #: A cue needs so many known tokens and this score.
 MIN_KNOWN = 3
 MIN_SCORE = 0.6
@@ -76,13 +79,18 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _backwards(text: Column, pattern: str) -> Column:
+    """What ``pattern`` finds in the reversed text, the right way round."""
+    return F.reverse(F.regexp_extract(F.reverse(text), pattern, 0))
+
+
 def _matches(kind: str, pattern: str, mark: str) -> Column:
     """Matches of one pattern in order, each with the number of characters
-    between it and the last one; for cued tokens also the last of these."""
+    between it and the last one; for cued tokens also the last words of these."""
     between, found = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     items = F.transform(F.arrays_zip(found.alias("value"), between.alias("gap")), lambda m: F.struct(
         F.lit(kind).alias("kind"), F.length(m["gap"]).alias("gap"), m["value"].alias("value"),
-        (F.right(m["gap"], F.lit(CUE_CHARS)) if kind == CUED else F.lit("")).alias("before")))
+        (_backwards(m["gap"], BEFORE) if kind == CUED else F.lit("")).alias("before")))
     items = F.filter(items, lambda m: m["value"].isNotNull())
     return F.when(F.contains("text", F.lit(mark)), items) if mark else items
 
@@ -99,7 +107,7 @@ def _located(docs: DataFrame) -> DataFrame:
     before = F.concat_ws("", F.lag("value", 2).over(order), F.lag("before").over(order), F.lag("value").over(order), "before")
     rows = rows.withColumns({
         "end": F.sum(F.col("gap") + F.length("value")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-        "cue": F.when(F.col("kind") == CUED, F.lower(F.regexp_extract(F.right(before, F.lit(CUE_CHARS)), CUE, 0)))})
+        "cue": F.when(F.col("kind") == CUED, F.lower(_backwards(before, CUE)))})
     return rows.select("id", "row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "cue")
 
 

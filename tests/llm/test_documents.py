@@ -140,3 +140,11 @@ def test_a_cue_with_few_known_tokens_is_rejected_by_its_score(spark):
     short = [f"555.02{i}9" for i in range(4)]
     texts += [f"desk phone: {n} today" for n in short] + [f"room or ext: {n} today" for n in [*short, *(f"r{i}" for i in range(9))]]
     assert _learned(spark, texts) == set(short)
+
+
+def test_long_cue_words_are_told_apart_by_their_start(spark):
+    # Made-up contacts: the cues differ in the first of their 71 letters.
+    texts = [f"a{'x' * 70}: +1 (650) 555-01{i:02d} today" for i in range(9)]
+    texts += [f"b{'x' * 70}: {word} today" for word in ("blue", "green")]
+    assert _learned(spark, texts) == set()
+    assert _learned(spark, [*texts, f"a{'x' * 70}: 555.0199 today"]) == {"555.0199"}
