@@ -25,7 +25,8 @@ def delivery_accounting(messages: DataFrame) -> DataFrame:
     fates = decoded.groupBy(F.col("raw_topic").alias("topic"), "partition").agg(
         F.sum("copies").alias("delivered"), F.sum(F.col("copies") - 1).alias("repeated"), count("reason is not null").alias("rejected"),
         count("reason is null and series is null").alias("unarchived"), count("reason is null and series is not null").alias("archived"))
-    archived = decoded.where("reason is null and series is not null")
+    archived = decode.good_rows(decoded, ["site", "topic", "name", "ts", "seq", "partition", "raw_topic"])
+    archived = archived.withColumn("series", raw_series()).where("series is not null")
     last = archived.groupBy("site", "series", "ts").agg(F.max(F.struct("seq", "partition", "raw_topic")).alias("last"))
     stored = last.groupBy(F.col("last.raw_topic").alias("topic"), F.col("last.partition").alias("partition")).agg(F.count("*").alias("stored"))
     kept = F.coalesce("stored", F.lit(0))
