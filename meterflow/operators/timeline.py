@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.exact import exact_mean, exact_sum
+from meterflow.functions.exact import state_sum, sum_state
 from meterflow.functions.timecols import DAY, floor_time
+from meterflow.operators.meters import METER_TOPICS
 from meterflow.operators.series_names import raw_series
 
 SUMMED = ("MiAC1", "MiAC2", "HVAC1", "HVAC2", "W1", "Mov1")
@@ -38,11 +39,17 @@ def half_hour_table(readings: DataFrame, slot: str = "30 minutes") -> DataFrame:
 
     Energy, water and motion are summed, null where the slot has none;
     temperatures are averaged; meters show their newest reading. Temperatures and
-    meters keep their last value until the next one."""
+    meters keep their last value until the next one.
+
+    Each series is reduced to one figure per slot first, and only these are laid
+    side by side."""
     named = readings.withColumn("series", raw_series()).where("series is not null")
-    value = lambda name: F.when(F.col("series") == name, F.col("value"))
-    arrival = F.struct("ts", "seq", "partition")
-    wide = named.groupBy("site", floor_time(F.col("ts"), slot).alias("slot")).agg(
-        *[exact_sum(value(n)).alias(n) for n in SUMMED], *[exact_mean(value(n)).alias(n) for n in AVERAGED],
-        *[F.max_by("value", F.when(F.col("series") == n, arrival)).alias(n) for n in METER_SERIES])
+    keys = ["site", floor_time(F.col("ts"), slot).alias("slot"), "series"]
+    sums = named.where(~F.col("topic").isin(METER_TOPICS)).groupBy(*keys).agg(sum_state("value").alias("total"))
+    mean = F.when(F.col("series").isin(*AVERAGED), state_sum("total") / F.col("total.n"))
+    newest = named.where(F.col("topic").isin(METER_TOPICS)).groupBy(*keys).agg(
+        F.max_by("value", F.struct("ts", "seq", "partition")).alias("figure"))
+    each = sums.select("site", "slot", "series", F.coalesce(mean, state_sum("total")).alias("figure")).unionByName(newest)
+    wide = each.groupBy("site", "slot").agg(
+        *[F.max(F.when(F.col("series") == n, F.col("figure"))).alias(n) for n in (*SUMMED, *AVERAGED, *METER_SERIES)])
     return carry_forward(wide, ["site"], "slot", [*AVERAGED, *METER_SERIES]).select(*COLUMNS)
