@@ -55,8 +55,13 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
     input, as a stream keeps it between micro-batches; rows of ``readings``
     all arrive after it. With ``dedupe``, copies of a record (same topic,
     partition and seq) collapse within the scan's own shuffle.
+
+    Readings that come with their blocks are sorted for the scan as they are:
+    copies are neighbours there and change no maximum, so they go after it and
+    no task needs a table of all its records.
     """
-    if "_blk" in readings.columns:
+    blocked = "_blk" in readings.columns
+    if blocked:
         r = readings
     else:
         r = readings.withColumns({"_blk": block_of(F.col("seq"), block_size), "topic": F.coalesce("topic", F.lit(""))})
@@ -65,10 +70,11 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
             r = r.distinct()
 
     order = F.struct("seq", "partition")
-    # Counting keeps the removal of copies in the summary's plan. Without it Spark
-    # would drop that step there, and the two branches couldn't share one shuffle.
+    # Counting keeps the removal of copies and the whole position in the summary's
+    # plan. Without it Spark would drop them there, and the two branches couldn't
+    # share one shuffle.
     blocks = r.groupBy("site", "topic", "_blk").agg(
-        F.when(F.count("*") > 0, F.max("ts")).alias("_bmax"),
+        F.when(F.count("seq") + F.count("partition") >= 0, F.max("ts")).alias("_bmax"),
         F.max_by("value", order).alias("_blast"),
         F.max(order).alias("_bpos"),
     )
@@ -91,27 +97,30 @@ def arrival_scan(readings: DataFrame, block_size: int = BLOCK_SIZE,
             F.greatest("_pmax", "_chw").alias("_pmax"),
             F.coalesce("_plast", "_clast").alias("_plast"),
         )
-    w = Window.partitionBy("site", "topic", "_blk").orderBy("seq", "partition")
+    drop_copies = dedupe and blocked
+    record = ["seq", "partition", "name", "ts", "value"]
+    w = Window.partitionBy("site", "topic", "_blk").orderBy(*(record if drop_copies else record[:2]))
     rows = r.join(prefix, ["site", "topic", "_blk"]).select(
         *[c for c in r.columns if c != "_blk"],
         F.greatest(F.col("_pmax"), F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("hw"),
         F.coalesce(F.lag("value").over(w), F.col("_plast")).alias("prev_value"),
+        *([F.lag(F.struct(*record)).over(w).eqNullSafe(F.struct(*record)).alias("_copy")] if drop_copies else []),
     )
-    return Scanned(rows, horizons)
+    return Scanned(rows.where(~F.col("_copy")).drop("_copy") if drop_copies else rows, horizons)
 
 
 def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
                  allowance: str | int = "3 days", block_size: int = BLOCK_SIZE) -> "Tagged":
     """Decode and tag broker records.
 
-    Raw records are shuffled by block of arrivals; copies collapse and
-    decoding runs after that, spread over all partitions however few splits
-    the input has.
+    Raw records are shuffled by block of arrivals; decoding runs after that,
+    spread over all partitions however few splits the input has, and copies
+    go in the scan.
     """
     from meterflow.operators import decode
 
     k = decode.keyed_records(messages, kinds).withColumns({"_blk": block_of(F.col("offset"), block_size), "kind": F.coalesce("kind", F.lit(""))})
-    k = k.repartition("site", "kind", "_blk").distinct()
+    k = k.repartition("site", "kind", "_blk")
     d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
     return tag_lateness(d, window, allowance, block_size)
 
