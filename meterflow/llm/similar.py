@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import row_key
-from meterflow.session import scratch_path
+from meterflow.session import release_shuffles, scratch_path
 
 #: Texts are hashed together up to this size.
 BYTES_AT_ONCE = 1 << 20
@@ -308,6 +308,7 @@ def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: doc_id, row, size, group (one of the sets that links reach,
     the same for all of them; null if the document has no words)."""
     rule, spark = Similarity(words, percent), docs.sparkSession
+    release_shuffles(spark)
     path = scratch_path(spark, "document_sets")
     _sets(docs, rule).write.parquet(path)
     sets = spark.read.parquet(path)

@@ -1,5 +1,9 @@
 """Document operators against plain Python on small odd tables."""
 
+import tempfile
+import time
+from pathlib import Path
+
 import pytest
 from corpus_rows import LINE, TEXTS, by_id, documents, empty
 
@@ -148,3 +152,13 @@ def test_long_cue_words_are_told_apart_by_their_start(spark):
     texts += [f"b{'x' * 70}: {word} today" for word in ("blue", "green")]
     assert _learned(spark, texts) == set()
     assert _learned(spark, [*texts, f"a{'x' * 70}: 555.0199 today"]) == {"555.0199"}
+
+
+def test_finding_near_copies_leaves_no_shuffle_files(spark):
+    files = lambda: set(Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data"))
+    before = files()
+    similar.keep_one_of_each(documents(spark))
+    deadline = time.monotonic() + 20  # Spark deletes them in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
