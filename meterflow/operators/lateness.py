@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.timecols import floor_time, seconds_of, shift
+from meterflow.session import spread
 
 BLOCK_SIZE = 1 << 20
 ON_TIME, LATE_OK, TOO_LATE = "on_time", "late_ok", "too_late"
@@ -115,12 +116,13 @@ def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
 
     Raw records are shuffled by block of arrivals; decoding runs after that,
     spread over all partitions however few splits the input has, and copies
-    go in the scan.
+    go in the scan. The records are counted first, so that more of them make more
+    tasks, not larger ones.
     """
     from meterflow.operators import decode
 
     k = decode.keyed_records(messages, kinds).withColumns({"_blk": block_of(F.col("offset"), block_size), "kind": F.coalesce("kind", F.lit(""))})
-    k = k.repartition("site", "kind", "_blk")
+    k = spread(k, decode.only_topics(messages, kinds).count(), "site", "kind", "_blk")
     d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
     return tag_lateness(d, window, allowance, block_size)
 

@@ -5,6 +5,7 @@ import re
 from builders import records
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.operators import accounting, decode, lateness, timeline
 
 ROWS = [("s", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(3)]
@@ -26,3 +27,11 @@ def test_tagging_removes_copies_without_a_table_of_records(spark, capsys):
     tagged = lateness.tag_messages(records(spark, [*ROWS, ROWS[1]])).rows
     assert not [line for line in plan(tagged, capsys, "Aggregate(") if "keys=[key" in line]
     assert sorted((r["seq"], r["prev_value"]) for r in tagged.collect()) == [(0, None), (1, 0.0), (2, 1.0)]
+
+
+def test_more_records_make_more_tagging_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_RECORDS", 4)
+    rows = [(f"s{i % 20}", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(80)]
+    tagged = lateness.tag_messages(records(spark, rows), ["water"]).rows
+    assert tagged.rdd.getNumPartitions() == 21
+    assert tagged.count() == 80
