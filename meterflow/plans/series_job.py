@@ -15,7 +15,7 @@ from meterflow.operators import catalog as cat
 from meterflow.operators import meters, rollups, store
 from meterflow.operators.decode import rejects
 from meterflow.operators.lateness import BLOCK_SIZE, Tagged, materialize, tag_messages
-from meterflow.session import run_together
+from meterflow.session import run_together, spread
 
 DAILY_SERIES = ("daily_sum", "daily_mean", "daily_motion", "daily_water", "energy_leak", "water_leak")
 
@@ -62,7 +62,10 @@ def series_points(messages: DataFrame, catalog: DataFrame, closed_only: bool = F
 
 def points_of(tagged: Tagged, catalog: DataFrame, closed_only: bool = False) -> SeriesOutputs:
     """All series of readings that are tagged and stored."""
-    readings, totals = tagged.rows, rollups.stored_totals(tagged)
+    totals = rollups.stored_totals(tagged)
+    # Nearly every reading is a point of its own, so nothing is gained by merging
+    # points before they are brought together.
+    readings = spread(tagged.rows, tagged.rows.count(), "site", "ts")
     late = store.waterlate_points(tagged)
     # Diverted water is stored as it is diverted, whether or not its day has closed.
     processed = daily_points(totals, closed_only).unionByName(

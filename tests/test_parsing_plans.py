@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from meterflow import session
 from meterflow.operators import accounting, decode, lateness, timeline
+from meterflow.plans import series_job
+from meterflow.sources.tables import CATALOG_SCHEMA
 
 ROWS = [("s", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(3)]
 
@@ -35,3 +37,17 @@ def test_more_records_make_more_tagging_tasks(spark, monkeypatch):
     tagged = lateness.tag_messages(records(spark, rows), ["water"]).rows
     assert tagged.rdd.getNumPartitions() == 21
     assert tagged.count() == 80
+
+
+def test_only_rejects_are_compared_for_copies(spark, capsys):
+    table = records(spark, [*ROWS, ROWS[1]]).withColumn("value", F.lit(b"not a reading"))
+    assert not [line for line in plan(decode.rejects(table), capsys, "Aggregate(") if "keys=[key#" in line]
+    assert sorted(r["offset"] for r in decode.rejects(table).collect()) == [0, 1, 2]
+
+
+def test_more_readings_make_more_tasks_of_the_series_job(spark, capsys, monkeypatch):
+    monkeypatch.setattr(session, "TASK_RECORDS", 4)
+    rows = [(f"s{i % 20}", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(80)]
+    catalog = spark.createDataFrame([("raw", "water", "W1", "water", "l", "root.raw.water.W1.value")], CATALOG_SCHEMA)
+    points = series_job.series_points(records(spark, rows), catalog).points
+    assert [line for line in plan(points, capsys, "Exchange") if re.search(r"hashpartitioning\(site#\d+, ts#\d+, 21\)", line)]
