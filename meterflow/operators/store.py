@@ -16,6 +16,7 @@ from meterflow.functions.timecols import floor_time
 from meterflow.operators import catalog as cat
 from meterflow.functions.exact import added_states, exact_sum, merged_state, state_sum, sum_state
 from meterflow.operators.lateness import BLOCK_SIZE, LATE_OK, ON_TIME, TOO_LATE, Tagged, block_of
+from meterflow.session import spread
 from meterflow.sources.tables import STORED_POINTS_SCHEMA
 
 POINT_KEY = ["site", "layer", "name", "ts"]
@@ -107,9 +108,10 @@ def water_revision_impact(tagged: Tagged) -> DataFrame:
 
 def compact(log: DataFrame) -> DataFrame:
     """Resolve a write log (with ``version``) to the current point per key:
-    the newest version wins; among equal versions the larger value."""
+    the newest version wins; among equal versions the larger value. Most points
+    have one version, so they are brought together first and sorted once."""
     order = F.struct("version", "value")
-    g = log.groupBy(*POINT_KEY).agg(F.max_by(F.struct("category", "value"), order).alias("_p"))
+    g = spread(log, log.count(), *POINT_KEY).groupBy(*POINT_KEY).agg(F.max_by(F.struct("category", "value"), order).alias("_p"))
     return g.select("site", "layer", F.col("_p.category").alias("category"), "name", "ts",
                     F.col("_p.value").alias("value"))
 

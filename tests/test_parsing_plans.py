@@ -1,14 +1,15 @@
 """Large tables are parsed once per record, and no task keeps a table of records."""
 
 import re
+from datetime import datetime
 
 from builders import records
 from pyspark.sql import functions as F
 
 from meterflow import session
-from meterflow.operators import accounting, decode, lateness, timeline
+from meterflow.operators import accounting, decode, lateness, store, timeline
 from meterflow.plans import series_job
-from meterflow.sources.tables import CATALOG_SCHEMA
+from meterflow.sources.tables import CATALOG_SCHEMA, STORED_POINTS_SCHEMA
 
 ROWS = [("s", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(3)]
 
@@ -51,3 +52,11 @@ def test_more_readings_make_more_tasks_of_the_series_job(spark, capsys, monkeypa
     catalog = spark.createDataFrame([("raw", "water", "W1", "water", "l", "root.raw.water.W1.value")], CATALOG_SCHEMA)
     points = series_job.series_points(records(spark, rows), catalog).points
     assert [line for line in plan(points, capsys, "Exchange") if re.search(r"hashpartitioning\(site#\d+, ts#\d+, 21\)", line)]
+
+
+def test_more_stored_points_make_more_compaction_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_RECORDS", 4)
+    day = datetime(2025, 1, 1)
+    log = spark.createDataFrame([(f"s{i}", "raw", "water", "W1", day, float(i), v) for i in range(20) for v in (1, 2)], STORED_POINTS_SCHEMA)
+    assert store.compact(log).rdd.getNumPartitions() == 11
+    assert store.compact(log).count() == 20
