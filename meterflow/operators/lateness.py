@@ -20,7 +20,7 @@ back and the in-block window, and a hot site spreads over many blocks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,9 +122,10 @@ def tag_messages(messages: DataFrame, kinds=None, window: str | int = "1 day",
     from meterflow.operators import decode
 
     k = decode.keyed_records(messages, kinds).withColumns({"_blk": block_of(F.col("offset"), block_size), "kind": F.coalesce("kind", F.lit(""))})
-    k = spread(k, decode.only_topics(messages, kinds).count(), "site", "kind", "_blk")
+    records = decode.only_topics(messages, kinds).count()
+    k = spread(k, records, "site", "kind", "_blk")
     d = decode.good_rows(decode.decode_all(k, keep=["_blk"]), [*decode.READING_COLUMNS, "_blk"])
-    return tag_lateness(d, window, allowance, block_size)
+    return replace(tag_lateness(d, window, allowance, block_size), records=records)
 
 
 def lateness_class(ts: Column, hw: Column, window: str | int = "1 day",
@@ -140,10 +141,12 @@ def lateness_class(ts: Column, hw: Column, window: str | int = "1 day",
 @dataclass
 class Tagged:
     """Readings with ``hw``, ``lateness`` and ``prev_value``; ``horizons`` as in
-    :class:`Scanned`."""
+    :class:`Scanned`. ``records`` counts the broker records that the readings were
+    decoded from, if known: later steps size their tasks by it."""
 
     rows: DataFrame
     horizons: DataFrame
+    records: int | None = None
 
 
 def tag_lateness(readings: DataFrame, window: str | int = "1 day", allowance: str | int = "3 days",
@@ -175,7 +178,7 @@ def materialize(tagged: Tagged) -> Tagged:
         F.max(order).alias("_pos")).select(
         "site", "topic", "horizon", F.col("_pos.seq").alias("last_seq"),
         F.col("_pos.partition").alias("last_partition"), "last_value")
-    return Tagged(rows, horizons)
+    return Tagged(rows, horizons, tagged.records)
 
 
 def closed_flag(day: Column, horizon: Column, window: str | int = "1 day") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.exact import exact_sum, merged_state, negated_state, state_sum, sum_state
 from meterflow.functions.timecols import floor_time
 from meterflow.operators.lateness import LATE_OK, ON_TIME, Tagged, closed_flag, horizon_over
-from meterflow.session import scratch_path
+from meterflow.session import scratch_path, spread
 
 # Configured devices of each topic, by exact, case-sensitive name.
 ENERGY_DEVICES = {"electrical": ("MiAC1", "MiAC2"), "hvac": ("HVAC1", "HVAC2")}
@@ -144,10 +144,15 @@ def water_leak(tagged: Tagged | DailyTotals) -> DataFrame:
 
 def hourly_device_sum(tagged_hourly: Tagged) -> DataFrame:
     """Per (site, device, hour): on-time energy use, for readings tagged with
-    a one-hour window and no allowance."""
-    rows = tagged_hourly.rows.where(device_filter(ENERGY_DEVICES) & counted())
-    return rows.groupBy("site", "name", floor_time(F.col("ts"), "1 hour").alias("hour")).agg(
-        exact_sum("value").alias("value"))
+    a one-hour window and no allowance.
+
+    An hour has few readings of a device, so there are nearly as many sums as
+    readings, and more of them make more tasks."""
+    rows = tagged_hourly.rows.where(device_filter(ENERGY_DEVICES) & counted()).select(
+        "site", "name", floor_time(F.col("ts"), "1 hour").alias("hour"), "value")
+    if tagged_hourly.records is not None:
+        rows = spread(rows, tagged_hourly.records, "site", "name", "hour")
+    return rows.groupBy("site", "name", "hour").agg(exact_sum("value").alias("value"))
 
 
 def device_daily_energy(tagged: Tagged) -> DataFrame:

@@ -7,7 +7,7 @@ from builders import records
 from pyspark.sql import functions as F
 
 from meterflow import session
-from meterflow.operators import accounting, decode, lateness, store, timeline
+from meterflow.operators import accounting, decode, lateness, rollups, store, timeline
 from meterflow.plans import series_job
 from meterflow.sources.tables import CATALOG_SCHEMA, STORED_POINTS_SCHEMA
 
@@ -60,3 +60,11 @@ def test_more_stored_points_make_more_compaction_tasks(spark, monkeypatch):
     log = spark.createDataFrame([(f"s{i}", "raw", "water", "W1", day, float(i), v) for i in range(20) for v in (1, 2)], STORED_POINTS_SCHEMA)
     assert store.compact(log).rdd.getNumPartitions() == 11
     assert store.compact(log).count() == 20
+
+
+def test_more_records_make_more_tasks_of_hourly_sums(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_RECORDS", 4)
+    rows = [(f"s{i % 20}", "hvac", 0, i, "HVAC1", "2025-01-01 00:00", i) for i in range(80)]
+    hours = rollups.hourly_device_sum(lateness.tag_messages(records(spark, rows), ["hvac"], window="1 hour", allowance=0))
+    assert hours.rdd.getNumPartitions() == 21
+    assert {r["site"]: r["value"] for r in hours.collect()} == {f"s{i}": 4.0 * i + 120 for i in range(20)}
