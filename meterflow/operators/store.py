@@ -125,10 +125,14 @@ def upsert(log: DataFrame, new: DataFrame, path: str) -> DataFrame:
     return compact(log.unionByName(read_log(log.sparkSession, path)))
 
 
-def revision_audit(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Points present in both whose value the new run changes."""
+def revision_audit(old: DataFrame, new: DataFrame, points: int | None = None) -> DataFrame:
+    """Points present in both whose value the new run changes. ``points`` is about
+    the number of new ones, if known: more of them then make more tasks."""
     o = old.select(*POINT_KEY, F.col("value").alias("old_value"))
     n = new.select(*POINT_KEY, F.col("value").alias("new_value"))
+    if points is not None:
+        # Both sides: a join would follow the few tasks of the stored points.
+        o, n = spread(o, points, *POINT_KEY), spread(n, points, *POINT_KEY)
     return o.join(n, POINT_KEY).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 

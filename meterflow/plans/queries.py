@@ -287,7 +287,9 @@ def series_upsert(spark, base):
 
 def store_revision_audit(spark, base):
     """Stored points whose value the new run changes, old and new."""
-    return store.revision_audit(store_compaction(spark, base), _points(spark, base))
+    run = series_job.series_points(_messages(spark, base), tables.catalog(spark, base))
+    # Nearly every record is a point of its own.
+    return store.revision_audit(store_compaction(spark, base), run.points, run.tagged.records)
 
 
 def series_coverage(spark, base):

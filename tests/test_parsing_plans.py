@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterflow import session
 from meterflow.operators import accounting, decode, lateness, rollups, store, timeline
 from meterflow.plans import series_job
-from meterflow.sources.tables import CATALOG_SCHEMA, STORED_POINTS_SCHEMA
+from meterflow.sources.tables import CATALOG_SCHEMA, POINTS_SCHEMA, STORED_POINTS_SCHEMA
 
 ROWS = [("s", "water", 0, i, "W1", "2025-01-01 00:00", i) for i in range(3)]
 
@@ -68,3 +68,12 @@ def test_more_records_make_more_tasks_of_hourly_sums(spark, monkeypatch):
     hours = rollups.hourly_device_sum(lateness.tag_messages(records(spark, rows), ["hvac"], window="1 hour", allowance=0))
     assert hours.rdd.getNumPartitions() == 21
     assert {r["site"]: r["value"] for r in hours.collect()} == {f"s{i}": 4.0 * i + 120 for i in range(20)}
+
+
+def test_more_new_points_make_more_tasks_of_their_comparison(spark, capsys, monkeypatch):
+    monkeypatch.setattr(session, "TASK_RECORDS", 4)
+    day = datetime(2025, 1, 1)
+    old, new = (spark.createDataFrame([(f"s{i}", "raw", "water", "W1", day, float(i % n)) for i in range(80)], POINTS_SCHEMA) for n in (80, 79))
+    changed = store.revision_audit(old.groupBy(*store.POINT_KEY).agg(F.max("value").alias("value")), new, 80)
+    assert len([line for line in plan(changed, capsys, "Exchange") if re.search(r"hashpartitioning\(site.*, 21\)", line)]) == 2
+    assert [(r["site"], r["old_value"], r["new_value"]) for r in changed.collect()] == [("s79", 79.0, 0.0)]
